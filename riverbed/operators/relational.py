@@ -79,11 +79,13 @@ def semi_join(df: DataFrame, keys: DataFrame, key: str, keys_col: str | None = N
     """Rows of ``df`` whose ``key`` occurs in ``keys``; no key list ever reaches the driver.
 
     Repeated right-hand keys add no rows, null keys never match, and an empty right side gives none.
+    The key set is deduplicated first; Spark does that map-side, so a key repeated millions of times
+    (readings sharing an instant) crosses the shuffle once per task.
     """
     keys_col = keys_col or key
     require_columns(df, key)
     require_columns(keys, keys_col)
-    k = keys.select(F.col(keys_col).alias("__semi_key"))
+    k = keys.select(F.col(keys_col).alias("__semi_key")).distinct()
     return df.join(k, df[key] == k["__semi_key"], "left_semi")
 
 
