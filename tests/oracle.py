@@ -46,7 +46,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -54,9 +54,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), float(f"{x:.4g}") if isinstance(x, float) else x if x is not None else 0)
+                 for x in r)
+
+
 def normalize(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def rows_match(g: list[tuple], w: list[tuple]) -> bool:
+    return len(g) == len(w) and all(len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+                                    for x, y in zip(g, w))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -72,7 +88,7 @@ def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
         w = [tuple(_norm(v) for v in r) for r in want]
     else:
         g, w = normalize(got), normalize(want)
-    if g != w:
+    if not rows_match(g, w):
         gs, ws = set(g), set(w)
         raise AssertionError(f"{len(g)} rows vs {len(w)} expected; only ours: {list(gs - ws)[:3]}; "
                              f"only expected: {list(ws - gs)[:3]}")
