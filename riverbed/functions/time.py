@@ -18,7 +18,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _from_epoch(unit: str, amount: Column) -> Column:
+def from_epoch(unit: str, amount: Column) -> Column:
+    """``amount`` units (HOUR, MINUTE, SECOND, MILLISECOND, ...) after 1970-01-01 as ``timestamp_ntz``."""
     return F.timestamp_add(unit, amount, F.expr(_EPOCH_NTZ))
 
 
@@ -30,12 +31,12 @@ def int_div(c: Column | str, n: int) -> Column:
 
 def epoch_ms_to_ts(ms: Column | str) -> Column:
     """Milliseconds after 1970-01-01 00:00:00 as a ``timestamp_ntz``, milliseconds kept."""
-    return _from_epoch("MILLISECOND", _col(ms).cast("long"))
+    return from_epoch("MILLISECOND", _col(ms).cast("long"))
 
 
 def epoch_ms_to_whole_second_ts(ms: Column | str) -> Column:
     """``ms div 1000`` seconds after the epoch as ``timestamp_ntz``: the milliseconds are dropped."""
-    return _from_epoch("SECOND", int_div(ms, 1000))
+    return from_epoch("SECOND", int_div(ms, 1000))
 
 
 def epoch_ms_to_utc_date(ms: Column | str) -> Column:
@@ -45,7 +46,7 @@ def epoch_ms_to_utc_date(ms: Column | str) -> Column:
 
 def epoch_ms_floor_minute(ms: Column | str) -> Column:
     """The instant floored to its whole minute, as ``timestamp_ntz``."""
-    return _from_epoch("MINUTE", F.floor(_col(ms) / F.lit(60_000)))
+    return from_epoch("MINUTE", F.floor(_col(ms) / F.lit(60_000)))
 
 
 def weekday_sunday_zero(ts: Column | str) -> Column:

@@ -19,9 +19,9 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def plan_sql(name: str) -> str:
+def plan_sql(name: str, package: str = "riverbed.plans") -> str:
     """The SQL file ``<name>.sql`` kept beside the plan modules."""
-    return resources.files("riverbed.plans").joinpath(f"{name}.sql").read_text()
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
