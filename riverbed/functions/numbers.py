@@ -31,10 +31,7 @@ def strict_cast(c: Column | str, to: str | DataType, what: str = "value") -> Col
     """
     x = _col(c)
     t = to if isinstance(to, str) else to.simpleString()
-    converted = x.try_cast(t)
-    return F.when(x.isNotNull() & converted.isNull(),
-                  F.raise_error(F.concat(F.lit(f"cannot convert {what} to {t}: "), x.cast("string")))
-                  ).otherwise(converted)
+    return _checked(x, x.try_cast(t), f"cannot convert {what} to {t}: ")
 
 
 def text_to_whole(c: Column | str, what: str = "value") -> Column:
@@ -42,20 +39,20 @@ def text_to_whole(c: Column | str, what: str = "value") -> Column:
     return round_half_up(strict_cast(c, "decimal(38,9)", what))
 
 
+def _checked(x: Column, converted: Column, message: str) -> Column:
+    return F.when(x.isNotNull() & converted.isNull(),
+                  F.raise_error(F.concat(F.lit(message), x.cast("string")))).otherwise(converted)
+
+
 def text_to_long(c: Column | str, what: str = "value") -> Column:
-    """Parse integer text to bigint; whole-valued decimal or exponent text (1.7E12) is accepted."""
+    """Parse integer text to bigint; whole-valued float text (1.7E12) is accepted, other text fails."""
     x = _col(c)
-    as_long = x.try_cast("long")
-    as_dec = x.try_cast("decimal(38,9)")
-    whole = F.when(as_dec == F.floor(as_dec), as_dec.cast("long"))
-    converted = F.coalesce(as_long, whole)
-    return F.when(x.isNotNull() & converted.isNull(),
-                  F.raise_error(F.concat(F.lit(f"cannot convert {what} to bigint: "), x))
-                  ).otherwise(converted)
+    as_double = x.try_cast("double")
+    whole = F.when(as_double == F.floor(as_double), as_double.cast("long"))
+    return _checked(x, F.coalesce(x.try_cast("long"), whole), f"cannot convert {what} to bigint: ")
 
 
 def text_to_int(c: Column | str, what: str = "value") -> Column:
     """Parse integer text to int, failing on non-integer text or overflow."""
-    as_long = text_to_long(c, what)
-    return F.when(as_long.isNotNull() & (as_long.cast("int").cast("long") != as_long),
-                  F.raise_error(F.lit(f"{what} out of int range"))).otherwise(as_long.cast("int"))
+    x = _col(c)
+    return _checked(x, x.try_cast("int"), f"cannot convert {what} to int: ")
