@@ -22,6 +22,14 @@ def fail_on_null_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(guard.isNull())
 
 
+def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows a keyed table can store, and the rows with a null key part (for quarantine)."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    return df.where(~any_null), df.where(any_null)
+
+
 def last_write_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     values: Sequence[str]) -> DataFrame:
     """One row per key holding ``values`` from the row greatest in ``order``.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
-from riverbed.schemas import DEFAULT_TEXT_LIMIT, REQUIRED_COLUMNS, TEXT_LIMITS
+from riverbed.schemas import DEFAULT_TEXT_LIMIT, REQUIRED_COLUMNS, TEXT_LIMITS, flat_schema
 
 
 class EmptyTableError(ValueError):
@@ -69,22 +69,36 @@ def conform_checks(table: str, df: DataFrame) -> DataFrame:
 
 
 def _empty_violations(spark: SparkSession) -> DataFrame:
-    schema = StructType.fromDDL("target_table string, column_name string, reason string, bad_rows bigint")
+    schema = flat_schema("target_table string, column_name string, reason string, bad_rows bigint")
     return spark.createDataFrame([], schema)
 
 
-def conform(table: str, df: DataFrame) -> DataFrame:
-    """Fail the load when a row breaks a NOT NULL rule or a text limit of ``table``.
-
-    The checks ride in the projection that feeds the write, so they add no extra pass over the data.
-    """
+def violation(table: str, df: DataFrame, text_limits: bool = False) -> Column:
+    """The first rule of ``table`` that a row breaks, as text, or null: a null required column and,
+    with ``text_limits``, text longer than its column allows."""
     bad = F.lit(None).cast("string")
     for c in REQUIRED_COLUMNS.get(table, []):
         bad = F.coalesce(bad, F.when(F.col(c).isNull(), F.lit(f"null {table}.{c}")))
-    for f in df.schema.fields:
-        if isinstance(f.dataType, StringType):
-            limit = text_limit(table, f.name)
-            bad = F.coalesce(bad, F.when(F.char_length(F.col(f.name)) > F.lit(limit),
-                                         F.lit(f"{table}.{f.name} longer than {limit} characters")))
+    if text_limits:
+        for f in df.schema.fields:
+            if isinstance(f.dataType, StringType):
+                limit = text_limit(table, f.name)
+                bad = F.coalesce(bad, F.when(F.char_length(F.col(f.name)) > F.lit(limit),
+                                             F.lit(f"{table}.{f.name} longer than {limit} characters")))
+    return bad
+
+
+def conform(table: str, df: DataFrame, text_limits: bool = False) -> DataFrame:
+    """Fail the load when a row breaks a rule of ``table`` (see ``violation``).
+
+    The check rides in the projection that feeds the write, so it adds no extra pass over the data.
+    """
+    bad = violation(table, df, text_limits)
     guard = F.when(bad.isNotNull(), F.raise_error(F.concat(F.lit("load rejected: "), bad)))
     return df.where(guard.isNull())
+
+
+def split_rejects(table: str, df: DataFrame, text_limits: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Rows ``table`` accepts, and the rejected rows with a ``reason`` column, for quarantine."""
+    bad = violation(table, df, text_limits)
+    return df.where(bad.isNull()), df.withColumn("reason", bad).where(F.col("reason").isNotNull())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riverbed import inputs, schemas
 from riverbed.functions.numbers import blank_to_null, text_to_int
-from riverbed.operators.keyed import last_write_wins, write_clustered
+from riverbed.operators.keyed import last_write_wins, split_null_keys, write_clustered
 from riverbed.operators.quality import row_count_report
 from riverbed.plans.landing import folder_lines
 from riverbed.session import job_dir
@@ -215,14 +215,25 @@ def music_library_from_extract_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def keyed_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole keyed-table job: extract, three keyed tables, three lookups, and a count of each."""
+    """The whole keyed-table job: extract, three keyed tables, three lookups, and a count of each.
+
+    Event CSV records can lack the user id that two of the keyed tables need in their key; such records
+    are quarantined per table (under ``refresh/quarantine/<table>``) and the rest is loaded. Numbers that
+    do not parse fail the job.
+    """
     extract = event_extract(inputs.landing_lines(spark, folder))
     root = f"{job_dir(spark, 'keyed')}/refresh"
     written = write_extract(spark, extract, f"{root}/event_extract")
     events = events_from_extract(extract)
-    library = write_keyed_table(spark, "music_library", music_library(events), root)
-    artist = write_keyed_table(spark, "music_artist", music_artist(events), root)
-    detail = write_keyed_table(spark, "music_artist_detail", music_artist_detail(events), root)
+
+    def load(name: str, build, key: list[str]) -> DataFrame:
+        ok, rejected = split_null_keys(events, key)
+        rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
+        return write_keyed_table(spark, name, build(ok), root)
+
+    library = load("music_library", music_library, LIBRARY_KEY)
+    artist = load("music_artist", music_artist, ARTIST_KEY)
+    detail = load("music_artist_detail", music_artist_detail, DETAIL_KEY)
     report = row_count_report([
         ("extract", written), ("music_library", library), ("music_artist", artist),
         ("music_artist_detail", detail), ("song_in_session", song_in_session(library, *SESSION_ITEM)),

@@ -107,8 +107,10 @@ def stage_songs_auto_job(spark: SparkSession, folder: str) -> DataFrame:
 def star_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole warehouse refresh: stage events (mapped paths) and songs, load the star, check it.
 
-    Returns the quality report (``songplays, users, songs, artists, time``) and raises naming the first
-    empty table. Every load replaces its table, so a rerun on the same input gives identical tables.
+    Raw log lines can lack keys, so staged plays can lack the user id that the fact and the users table
+    require; such rows are quarantined next to the tables and the rest is loaded. Returns the quality
+    report (``songplays, users, songs, artists, time``) and raises naming the first empty table. Every
+    load replaces its table, so a rerun on the same input gives identical tables.
     """
     store = warehouse_store(spark)
     lines = inputs.landing_lines(spark, folder)
@@ -117,7 +119,7 @@ def star_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
                            schemas.STAGING_EVENTS)
     songs = store.replace("staging_songs", stage_songs_by_key(folder_lines(lines, "song_json")),
                           schemas.STAGING_SONGS)
-    return load_star(store, events, songs)
+    return load_star(store, events, songs, quarantine=True)
 
 
 # ---- checks of the raw lines -----------------------------------------------------------------------------
