@@ -1,6 +1,6 @@
 -- Quality report of the warehouse refreshed from raw landing JSON (events by mapped paths, songs by
--- keys in any case): row counts of songplays, users, songs, artists and time, in load order. Plays
--- without a user id are quarantined, so the fact and the users table count only plays with one.
+-- keys in any case): row counts of songplays, users, songs, artists and time, in load order. Rows the
+-- tables cannot store (a null user id; for the fact also a null session or time) are quarantined.
 WITH ev_cells AS (
   SELECT l.path, l.line_no, p.column_name,
          json_extract_string(l.line, '$."' || regexp_extract(p.json_path, '^\$\[''(.*)''\]$', 1) || '"') AS v
@@ -13,7 +13,8 @@ WITH ev_cells AS (
   SELECT m['artist'] AS artist, m['firstname'] AS firstname, m['lastname'] AS lastname, m['gender'] AS gender,
          m['level'] AS level, m['page'] AS page, m['song'] AS song,
          CAST(round(CAST(NULLIF(m['length'], '') AS DOUBLE)) AS DECIMAL(18,0)) AS length,
-         CAST(NULLIF(m['userid'], '') AS INTEGER) AS userid
+         CAST(NULLIF(m['userid'], '') AS INTEGER) AS userid,
+         CAST(NULLIF(m['sessionid'], '') AS INTEGER) AS sessionid, CAST(NULLIF(m['ts'], '') AS BIGINT) AS ts
   FROM ev
 ), sg AS (
   SELECT map_from_entries(list_transform(map_entries(CAST(json(line) AS MAP(VARCHAR, VARCHAR))),
@@ -33,6 +34,7 @@ WITH ev_cells AS (
 ), fact AS (
   SELECT 1 FROM plays p LEFT JOIN songs s
     ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
+  WHERE p.sessionid IS NOT NULL AND p.ts IS NOT NULL
 ), counts AS (
   SELECT 'songplays' AS table_name, (SELECT count(*) FROM fact) AS row_count, 1 AS pos
   UNION ALL SELECT 'users', (SELECT count(*) FROM (SELECT DISTINCT userid, firstname, lastname, gender, level FROM plays)), 2
