@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 
 def fail_on_null_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Raise when any key part is null; a keyed table cannot store such a row."""
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    guard = F.when(any_null, F.raise_error(F.lit(f"null in key {list(keys)}")))
-    return df.where(guard.isNull())
+    """Raise when any key part is null; a keyed table cannot store such a row.
+
+    The check replaces each key column in the projection (``coalesce(key, raise_error)``), so derived
+    keys are computed once.
+    """
+    types = dict(df.dtypes)
+    message = F.lit(f"null in key {list(keys)}")
+    return df.select(*[
+        F.coalesce(F.col(c), F.raise_error(message).cast(types[c])).alias(c) if c in keys else F.col(c)
+        for c in df.columns])
 
 
 def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

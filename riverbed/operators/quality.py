@@ -91,11 +91,22 @@ def violation(table: str, df: DataFrame, text_limits: bool = False) -> Column:
 def conform(table: str, df: DataFrame, text_limits: bool = False) -> DataFrame:
     """Fail the load when a row breaks a rule of ``table`` (see ``violation``).
 
-    The check rides in the projection that feeds the write, so it adds no extra pass over the data.
+    Each required column becomes ``coalesce(column, raise_error(...))`` in the projection that feeds the
+    write: no extra pass, no filter for Catalyst to push below the projection (which would compute
+    derived columns such as the hashed key twice).
     """
-    bad = violation(table, df, text_limits)
-    guard = F.when(bad.isNotNull(), F.raise_error(F.concat(F.lit("load rejected: "), bad)))
-    return df.where(guard.isNull())
+    required = set(REQUIRED_COLUMNS.get(table, []))
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.name in required:
+            c = F.coalesce(c, F.raise_error(F.lit(f"load rejected: null {table}.{f.name}")).cast(f.dataType))
+        if text_limits and isinstance(f.dataType, StringType):
+            limit = text_limit(table, f.name)
+            c = F.when(F.char_length(c) > F.lit(limit), F.raise_error(
+                F.lit(f"load rejected: {table}.{f.name} longer than {limit} characters")).cast(f.dataType)).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def split_rejects(table: str, df: DataFrame, text_limits: bool = False) -> tuple[DataFrame, DataFrame]:
