@@ -3,12 +3,13 @@ transitions, and songs often played in the same session."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed import inputs
 from riverbed.functions.text import email_key
 from riverbed.operators.graph import bipartite_components, pagerank
+from riverbed.operators.sequence import with_next
 from riverbed.plans.listening import latest_plays
 
 
@@ -33,8 +34,10 @@ def artist_transitions(log: DataFrame) -> DataFrame:
     """Weighted edges a -> b: how often, within a session, a play of artist b follows one of artist a."""
     plays = (latest_plays(log, ["artist"])
              .where(F.col("artist").isNotNull() & (F.col("artist") != "")))
-    w = Window.partitionBy("sessionId").orderBy("itemInSession", "ts")
-    pairs = plays.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst"))
+    # Next play per session, ordered within blocks of 256 positions and stitched across blocks.
+    nxt = with_next(plays.select("sessionId", "itemInSession", "ts", "artist"), ["sessionId"],
+                    ["itemInSession", "ts"], F.floor(F.col("itemInSession") / F.lit(256)), ["artist"])
+    pairs = nxt.select(F.col("artist").alias("src"), F.col("next_artist").alias("dst"))
     return (pairs.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 

@@ -18,6 +18,7 @@ from riverbed.functions.text import state_code
 from riverbed.functions.time import (epoch_ms_to_ts, epoch_ms_to_utc_date, epoch_ms_to_whole_second_ts,
                                      weekday_sunday_zero)
 from riverbed.operators.keyed import last_write_wins
+from riverbed.operators.sequence import running_last, with_next, with_previous
 from riverbed.operators.relational import song_plays
 
 PLAY_KEY = ["sessionId", "itemInSession", "ts"]
@@ -100,29 +101,18 @@ def user_listening_summary(log: DataFrame) -> DataFrame:
 def user_level_history(log: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """Each user's level as validity intervals: one row per unbroken run of the same level.
 
-    Runs need each user's rows in order, and one user may hold a large share of the log. Rows are
-    therefore ordered within (user, time bucket) windows only; the level that ends each bucket is a
-    small per-bucket summary, and the first row of a bucket compares with the previous bucket's last
-    level. Only run starts -- level changes -- are then ordered per user to find where each run ends.
+    A run starts where a row's level differs from the previous row's (per user, by time then write
+    position). Previous and next rows are found per (user, hour) and stitched across hours (see
+    ``operators.sequence``), so one very active user is not ordered in a single task.
     """
-    order = [F.col("ts"), F.col("log_file"), F.col("line_no")]
-    rows = (log.where(F.col("userId") != "")
-            .select("userId", "level", "ts", "log_file", "line_no",
-                    F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__b")))
-    in_bucket = Window.partitionBy("userId", "__b").orderBy(*order)
-    rows = rows.withColumn("__prev", F.lag("level").over(in_bucket)).withColumn(
-        "__first", F.row_number().over(in_bucket) == 1)
-    buckets = (rows.groupBy("userId", "__b")
-               .agg(F.max_by("level", F.struct(*order)).alias("__last_level")))
-    buckets = buckets.withColumn(
-        "__before", F.lag("__last_level").over(Window.partitionBy("userId").orderBy("__b")))
-    heads = rows.where("__first").join(buckets.select("userId", "__b", "__before"), ["userId", "__b"])
-    heads = heads.withColumn("__prev", F.col("__before")).drop("__before")
-    candidates = rows.where(~F.col("__first")).unionByName(heads)
-    starts = candidates.where(F.col("__prev").isNull() | (F.col("__prev") != F.col("level")))
-    runs = Window.partitionBy("userId").orderBy(*order)
-    return starts.select("userId", "level", epoch_ms_to_ts("ts").alias("valid_from"),
-                         epoch_ms_to_ts(F.lead("ts").over(runs)).alias("valid_to"))
+    order = ["ts", "log_file", "line_no"]
+    bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
+    rows = log.where(F.col("userId") != "").select("userId", "level", "ts", "log_file", "line_no")
+    rows = with_previous(rows, ["userId"], order, bucket, ["level"])
+    starts = rows.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")))
+    runs = with_next(starts, ["userId"], order, bucket, ["ts"])
+    return runs.select("userId", "level", epoch_ms_to_ts("ts").alias("valid_from"),
+                       epoch_ms_to_ts("next_ts").alias("valid_to"))
 
 
 def subscription_funnel(log: DataFrame) -> DataFrame:
@@ -168,20 +158,23 @@ def late_rows_per_file_day(log: DataFrame) -> DataFrame:
                  F.max(F.greatest(delay, F.lit(0))).cast("int").alias("max_delay_days")))
 
 
-def listener_sessions_gap(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+def listener_sessions_gap(log: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = 3_600_000) -> DataFrame:
     """Each user's plays grouped into activity sessions split by more than ``gap_ms`` of inactivity.
 
-    Uses Spark's session windows on the distinct play instants of each user. A session window grows
-    while the next instant starts before the current window ends; with millisecond instants, a window of
-    ``gap_ms + 1`` ms joins instants exactly ``gap_ms`` apart and splits anything longer.
+    On the distinct play instants of each user, an instant starts a session when it is the user's first
+    or follows the previous instant by more than ``gap_ms``; every instant then belongs to the last
+    session start at or before it. Both steps work per (user, hour) and stitch hours together, so a
+    very active user is spread over many tasks; sessions are then plain aggregates.
     """
-    instants = (song_plays(log).where(F.col("userId") != "")
-                .select("userId", "ts").distinct()
-                .withColumn("__t", epoch_ms_to_ts("ts")))
-    sessions = F.session_window("__t", f"{gap_ms + 1} milliseconds")
-    return (instants.groupBy("userId", sessions)
-            .agg(F.min("ts").alias("__s"), F.max("ts").alias("__e"), F.count(F.lit(1)).alias("plays"))
-            .select("userId", epoch_ms_to_ts("__s").alias("session_start"),
+    instants = song_plays(log).where(F.col("userId") != "").select("userId", "ts").distinct()
+    bucket = F.floor(F.col("ts") / F.lit(bucket_ms))
+    instants = with_previous(instants, ["userId"], ["ts"], bucket, ["ts"])
+    starts = instants.withColumn("__start", F.when(
+        F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > F.lit(gap_ms)), F.col("ts")))
+    sessions = running_last(starts, ["userId"], ["ts"], bucket, "__start", "__session")
+    return (sessions.groupBy("userId", "__session")
+            .agg(F.max("ts").alias("__e"), F.count(F.lit(1)).alias("plays"))
+            .select("userId", epoch_ms_to_ts("__session").alias("session_start"),
                     epoch_ms_to_ts("__e").alias("session_end"), "plays"))
 
 
