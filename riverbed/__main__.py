@@ -5,7 +5,7 @@
 
 The input folder holds the input tables as ``<table>.parquet``. Jobs write their datasets under the
 session's ``spark.checkpoint.dir`` (pass ``--conf spark.checkpoint.dir=...`` through ``spark-submit`` on a
-cluster). ``--out`` also writes the job's result as Parquet.
+cluster). ``--out`` also writes the job's result as Parquet to a new folder.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"riverbed-{args.job}")
     result = available[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     result.show(args.show, truncate=False)
     return 0
 

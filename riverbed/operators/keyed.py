@@ -61,14 +61,17 @@ def upsert(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], ord
     return last_write_wins(merged, keys, ["__batch", *order], ["__batch", *order, *values])
 
 
+def clustered(df: DataFrame, cluster_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Arrange a keyed table for writing: range-partitioned on its key, sorted within each file."""
+    return df.repartitionByRange(*cluster_by, *order_by).sortWithinPartitions(*cluster_by, *order_by)
+
+
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str], order_by: Sequence[str],
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     """Write a keyed table so that a lookup by its partition key is a pruned scan.
 
     Range partitioning on the partition key (then the clustering key, so that one huge partition key
     can still be split across files) and sorting within files give tight Parquet min/max statistics;
     a filter on the key skips every other file and row group. No folder per key is made.
     """
-    (df.repartitionByRange(*cluster_by, *order_by)
-       .sortWithinPartitions(*cluster_by, *order_by)
-       .write.mode(mode).parquet(path))
+    clustered(df, cluster_by, order_by).write.mode(mode).parquet(path)

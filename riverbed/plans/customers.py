@@ -13,8 +13,7 @@ from riverbed import inputs
 from riverbed.functions.keys import pseudonym
 from riverbed.functions.text import email_key
 from riverbed.functions.time import epoch_ms_to_utc_date
-from riverbed.plans.lake import CUSTOMER_COLS, accelerometer_trusted, customer_trusted, zone_path
-from riverbed.sinks.files import write_parquet
+from riverbed.plans.lake import CUSTOMER_COLS, accelerometer_trusted, customer_trusted, zone_store
 
 TIE_ORDER = ["customerName", "email", "phone", "birthDay", "serialNumber", "registrationDate",
              "shareWithResearchAsOfDate", "shareWithPublicAsOfDate"]
@@ -85,10 +84,7 @@ def research_export(readings_trusted: DataFrame) -> DataFrame:
 
 def customer_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the current customer table and return it."""
-    out = customer_latest(inputs.customer_landing(spark, folder))
-    path = zone_path(spark, "customer_latest")
-    write_parquet(out, path)
-    return spark.read.schema(out.schema).parquet(path)
+    return zone_store(spark).replace("customer_latest", customer_latest(inputs.customer_landing(spark, folder)))
 
 
 def consent_daily_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +110,4 @@ def readings_before_consent_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def research_export_pseudonymous_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pseudonymous research export as Parquet and return it."""
-    out = research_export(_readings_trusted(spark, folder))
-    path = zone_path(spark, "research_export")
-    write_parquet(out, path)
-    return spark.read.schema(out.schema).parquet(path)
+    return zone_store(spark).replace("research_export", research_export(_readings_trusted(spark, folder)))

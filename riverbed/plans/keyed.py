@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from riverbed import inputs, schemas
 from riverbed.functions.numbers import blank_to_null, text_to_int
-from riverbed.operators.keyed import last_write_wins, split_null_keys, write_clustered
+from riverbed.operators.keyed import clustered, last_write_wins, split_null_keys
 from riverbed.operators.quality import row_count_report
 from riverbed.plans.landing import folder_lines
-from riverbed.session import job_dir
+from riverbed.session import fresh_path, job_dir
+from riverbed.sinks.tables import TableStore
 from riverbed.sinks.files import read_csv_text, write_csv_quoted
 from riverbed.sources.csv_text import csv_from_lines
 
@@ -101,12 +102,15 @@ TABLE_LAYOUT = {
 }
 
 
-def write_keyed_table(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> DataFrame:
+def keyed_store(spark: SparkSession, group: str = "keyed") -> TableStore:
+    """Keyed tables of one job as named tables; each load publishes a new version."""
+    return TableStore(spark, job_dir(spark, group), database=group)
+
+
+def write_keyed_table(spark: SparkSession, name: str, df: DataFrame, group: str = "keyed") -> DataFrame:
     """Write a keyed table clustered by its partition key and sorted by its clustering key."""
-    path = f"{root or job_dir(spark, 'keyed')}/{name}"
     cluster, order = TABLE_LAYOUT[name]
-    write_clustered(df, path, cluster, order)
-    return spark.read.schema(df.schema).parquet(path)
+    return keyed_store(spark, group).replace(name, clustered(df, cluster, order))
 
 
 # ---- lookups ---------------------------------------------------------------------------------------------
@@ -150,7 +154,7 @@ def event_extract(lines: DataFrame) -> DataFrame:
 
 def write_extract(spark: SparkSession, extract: DataFrame, path: str | None = None) -> DataFrame:
     """Write the extract as CSV (header, every field quoted) and read it back as text fields."""
-    path = path or f"{job_dir(spark, 'keyed')}/event_extract"
+    path = path or fresh_path(f"{job_dir(spark, 'keyed')}/event_extract")
     write_csv_quoted(extract.select(*schemas.EXTRACT_FIELDS), path)
     return read_csv_text(spark, path, schemas.EXTRACT_FIELDS)
 
@@ -211,7 +215,7 @@ def extract_record_count_job(spark: SparkSession, folder: str) -> DataFrame:
 def music_library_from_extract_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build ``music_library`` from the text extract (numbers parsed from text) and write it."""
     events = events_from_extract(event_extract(inputs.landing_lines(spark, folder)))
-    return write_keyed_table(spark, "music_library", music_library(events), f"{job_dir(spark, 'keyed')}/from_extract")
+    return write_keyed_table(spark, "music_library", music_library(events), "keyed_from_extract")
 
 
 def keyed_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,14 +226,14 @@ def keyed_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     do not parse fail the job.
     """
     extract = event_extract(inputs.landing_lines(spark, folder))
-    root = f"{job_dir(spark, 'keyed')}/refresh"
-    written = write_extract(spark, extract, f"{root}/event_extract")
+    root = job_dir(spark, "keyed_refresh")
+    written = write_extract(spark, extract, fresh_path(f"{root}/event_extract"))
     events = events_from_extract(extract)
 
     def load(name: str, build, key: list[str]) -> DataFrame:
         ok, rejected = split_null_keys(events, key)
-        rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
-        return write_keyed_table(spark, name, build(ok), root)
+        rejected.write.parquet(fresh_path(f"{root}/quarantine/{name}"))
+        return write_keyed_table(spark, name, build(ok), "keyed_refresh")
 
     library = load("music_library", music_library, LIBRARY_KEY)
     artist = load("music_artist", music_artist, ARTIST_KEY)

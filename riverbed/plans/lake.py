@@ -23,7 +23,7 @@ from riverbed.operators.quality import row_count_report
 from riverbed.operators.relational import (filter_with_function, inner_join_on, inner_join_prefixed,
                                            research_consented, semi_join)
 from riverbed.session import job_dir
-from riverbed.sinks.files import write_json, write_parquet
+from riverbed.sinks.tables import TableStore
 
 CUSTOMER_COLS = schemas.CUSTOMER.fieldNames()
 READING_COLS = schemas.ACCELEROMETER.fieldNames()
@@ -94,20 +94,17 @@ def consent_filter(customers: DataFrame, keep: Callable[[object], bool] = resear
 
 # ---- jobs ------------------------------------------------------------------------------------------------
 
-def zone_path(spark: SparkSession, zone: str) -> str:
-    return f"{job_dir(spark, 'lake')}/{zone}"
+def zone_store(spark: SparkSession) -> TableStore:
+    """The lake's zones as named tables. A rerun publishes a new version of a zone in place of the old."""
+    return TableStore(spark, job_dir(spark, "lake"), database="lake")
 
 
 def _write_parquet_zone(spark: SparkSession, zone: str, df: DataFrame) -> DataFrame:
-    path = zone_path(spark, zone)
-    write_parquet(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return zone_store(spark).replace(zone, df)
 
 
 def _write_json_zone(spark: SparkSession, zone: str, df: DataFrame) -> DataFrame:
-    path = zone_path(spark, zone)
-    write_json(df, path)
-    return spark.read.schema(df.schema).json(path)
+    return zone_store(spark).replace(zone, df, fmt="json")
 
 
 def _trusted_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -116,7 +113,7 @@ def _trusted_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
 
 def customer_trusted_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write trusted customers as a JSON folder (overwritten on rerun) and return them."""
+    """Write trusted customers as a JSON zone (a rerun publishes a new version in its place) and return them."""
     return _write_json_zone(spark, "customer_trusted", customer_trusted(inputs.customer_landing(spark, folder)))
 
 

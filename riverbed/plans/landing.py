@@ -17,7 +17,7 @@ from riverbed.functions.text import is_blank
 from riverbed.functions.time import epoch_ms_to_utc_date
 from riverbed.sources.json_lines import infer_json, malformed, parse_by_key, parse_by_paths
 from riverbed.plans.warehouse import load_star, warehouse_store
-from riverbed.session import job_dir
+from riverbed.session import fresh_path, job_dir
 
 
 def folder_lines(lines: DataFrame, folder: str, suffix: str | None = ".json") -> DataFrame:
@@ -134,7 +134,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def malformed_landing_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed landing JSON lines; the files holding them are listed under ``landing/quarantine``."""
     bad = malformed_lines(inputs.landing_lines(spark, folder))
-    bad.select("path").distinct().write.mode("overwrite").parquet(f"{job_dir(spark, 'landing')}/quarantine")
+    bad.select("path").distinct().write.parquet(fresh_path(f"{job_dir(spark, 'landing')}/quarantine"))
     return bad
 
 

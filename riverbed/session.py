@@ -58,6 +58,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/riverbed/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_path(parent: str) -> str:
+    """A new folder name under ``parent``: outputs never overwrite (and so never delete) earlier ones."""
+    return f"{parent.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize into the shared checkpoint folder so that later steps do not replay the lineage.
 

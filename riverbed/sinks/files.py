@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from riverbed.sources.csv_text import CSV_OPTIONS, text_schema
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write JSON lines to a folder. Batch jobs overwrite so that a rerun is safe; streams append."""
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write JSON lines to a new folder (``mode`` may allow appending; nothing is overwritten by default)."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.json(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write Parquet to a folder, optionally split into ``key=value`` folders for partition pruning."""
     w = df.write.mode(mode)
     if partition_by:
@@ -26,7 +26,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     w.parquet(path)
 
 
-def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV with a header and every field quoted; edge spaces and line breaks survive.
 
     Spark trims fields on write by default, so both trimming options are switched off. The output is a

@@ -55,11 +55,16 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def replace(self, name: str, df: DataFrame, schema: StructType) -> DataFrame:
-        """Replace the table's contents with ``df``; on failure the old contents stay published."""
+    def replace(self, name: str, df: DataFrame, schema: StructType | None = None,
+                fmt: str = "parquet") -> DataFrame:
+        """Replace the table's contents with ``df``; on failure the old contents stay published.
+
+        Without ``schema`` the result's own columns are kept; ``fmt`` is ``parquet`` or ``json``.
+        """
         path = self._new_version(name)
-        conform_to(df, schema).write.parquet(path)
-        self._point(name, schema, path)
+        out = conform_to(df, schema) if schema is not None else df
+        out.write.format(fmt).save(path)
+        self._point(name, out.schema, path, fmt)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, schema: StructType) -> DataFrame:
@@ -71,10 +76,10 @@ class TableStore:
     def _new_version(self, name: str) -> str:
         return f"{self.root}/{name}/v-{uuid.uuid4().hex}"
 
-    def _point(self, name: str, schema: StructType, path: str) -> None:
+    def _point(self, name: str, schema: StructType, path: str, fmt: str = "parquet") -> None:
         q = self.qualified(name)
         if self.exists(name):
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(q)
         else:
-            self.spark.catalog.createTable(q, path=path, source="parquet", schema=schema)
+            self.spark.catalog.createTable(q, path=path, source=fmt, schema=schema)

@@ -6,8 +6,9 @@ quote, quoted fields may hold commas, line breaks and edge spaces, all kept):
 * ``scan_csv_folder`` reads real files with Spark's CSV source in ``multiLine`` mode.
 * ``csv_records_from_lines`` rebuilds records from a table of physical lines ``(path, line_no, line)``:
   a line continues the previous record when the quotes before it in its file are odd in number (a
-  ``""`` escape adds two, so it never flips the parity). Running sums over a window per file find the
-  record boundaries; multi-line records are then glued back together and parsed with ``from_csv``.
+  ``""`` escape adds two, so it never flips the parity). Running sums over blocks of lines, offset by
+  per-block totals, find the record boundaries without reading a whole file in one task; multi-line
+  records are then glued back together and parsed with ``from_csv``.
 """
 
 from __future__ import annotations
@@ -45,17 +46,36 @@ def scan_csv_folder(spark: SparkSession, path: str, names: Sequence[str]) -> Dat
     return df.select([F.coalesce(F.col(n), F.lit("")).alias(n) for n in names])
 
 
+def _prefix_sum(rows: DataFrame, path_col: str, line_no_col: str, value: str, name: str,
+                inclusive: bool) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier lines of the file (and this line if inclusive).
+
+    Sums run within blocks of lines; each block's total is a per-block summary whose running sum over the
+    file's blocks gives the block's offset. A huge file is thus summed by many tasks.
+    """
+    end = 0 if inclusive else -1
+    in_block = (Window.partitionBy(path_col, "__blk").orderBy(line_no_col)
+                .rowsBetween(Window.unboundedPreceding, end))
+    blocks = rows.groupBy(path_col, "__blk").agg(F.sum(value).alias("__tot"))
+    offsets = blocks.select(path_col, "__blk", F.coalesce(F.sum("__tot").over(
+        Window.partitionBy(path_col).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("__off"))
+    return (rows.withColumn("__in", F.coalesce(F.sum(value).over(in_block), F.lit(0)))
+            .join(offsets, [path_col, "__blk"])
+            .withColumn(name, F.col("__off") + F.col("__in")).drop("__in", "__off"))
+
+
 def csv_records_from_lines(lines: DataFrame, path_col: str = "path", line_no_col: str = "line_no",
-                           line_col: str = "line") -> DataFrame:
+                           line_col: str = "line", block_lines: int = 8192) -> DataFrame:
     """Group physical lines into CSV records: ``(path, record_no, record)``, record_no from 1 per file."""
     quotes = F.length(F.col(line_col)) - F.length(F.regexp_replace(F.col(line_col), '"', ""))
-    w = Window.partitionBy(path_col).orderBy(line_no_col)
-    before = F.coalesce(F.sum("__q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    marked = (lines.select(path_col, line_no_col, line_col, quotes.alias("__q"))
-              .withColumn("__start", (before % 2 == 0).cast("int"))
-              .withColumn("record_no", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    rows = lines.select(path_col, line_no_col, line_col, quotes.alias("__q"),
+                        F.floor((F.col(line_no_col) - 1) / F.lit(block_lines)).alias("__blk"))
+    rows = _prefix_sum(rows, path_col, line_no_col, "__q", "__before", inclusive=False)
+    rows = rows.withColumn("__start", (F.col("__before") % 2 == 0).cast("int"))
+    rows = _prefix_sum(rows, path_col, line_no_col, "__start", "record_no", inclusive=True)
     parts = F.sort_array(F.collect_list(F.struct(F.col(line_no_col), F.col(line_col))))
-    return (marked.groupBy(path_col, "record_no")
+    return (rows.groupBy(path_col, "record_no")
             .agg(F.array_join(F.transform(parts, lambda p: p[line_col]), "\n").alias("record"))
             .withColumnRenamed(path_col, "path"))
 

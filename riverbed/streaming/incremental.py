@@ -10,7 +10,8 @@ Two shapes cover every incremental job:
   winning row per key (for example the last-written row). Each micro-batch emits only the keys it
   changed (update mode); ``foreachBatch`` merges them into the table -- unchanged rows plus changed rows
   -- written as a new version folder, and a manifest row then publishes that version. A micro-batch
-  retried after a failure rewrites the same version, so the merge is idempotent.
+  retried after a failure writes another attempt of the same version, so the merge is idempotent and
+  no earlier output is ever deleted.
 
 Streams run with ``availableNow`` triggers: each run processes everything that has arrived, in
 micro-batches of ``max_files`` files, and stops. State lives under the shared folder in a location
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riverbed.session import job_dir
+from riverbed.session import fresh_path, job_dir
 
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
@@ -78,7 +79,8 @@ class VersionedTable:
         return f"{self.root}/manifest"
 
     def _version_path(self, batch_id: int) -> str:
-        return f"{self.root}/versions/batch={batch_id:012d}"
+        # A retried micro-batch writes a new attempt folder rather than replacing an earlier attempt.
+        return fresh_path(f"{self.root}/versions/batch={batch_id:012d}")
 
     def current(self) -> DataFrame:
         """The last published version, or an empty table."""
@@ -99,7 +101,7 @@ class VersionedTable:
         changed = changed.select(*self.schema.fieldNames())
         merged = cur.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
         path = self._version_path(batch_id)
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         (self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
          .write.mode("append").parquet(self.manifest))
 

@@ -3,7 +3,6 @@ import os
 
 import duckdb
 import numpy as np
-from pyspark.sql import functions as F
 
 from oracle import data_dir
 from riverbed import schemas
