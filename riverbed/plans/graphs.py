@@ -47,23 +47,29 @@ def artist_transition_rank(log: DataFrame) -> DataFrame:
     return pagerank(artist_transitions(log)).select(F.col("node").alias("artist"), "rank")
 
 
-def song_co_listen_pairs(log: DataFrame, min_sessions: int = 3) -> DataFrame:
+def song_co_listen_pairs(log: DataFrame, min_sessions: int = 3, chunk: int = 256) -> DataFrame:
     """Pairs of different songs found together in at least ``min_sessions`` sessions.
 
     Support can only reach ``min_sessions`` for songs that are themselves in that many sessions, so
-    other songs are dropped before pairing (the a-priori rule); pairs are then formed within a session
-    only among the remaining songs, each unordered pair once, and counted with a map-side-combined
-    aggregate. A session with very many songs is split across tasks by AQE's skew-join handling.
+    other songs are dropped before pairing (the a-priori rule). Pairs are formed within a session among
+    the remaining songs, each unordered pair once, and counted with a map-side-combined aggregate. A
+    session with more than ``chunk`` such songs is split: its songs are hashed into chunks on one side
+    of the self-join and the other side is repeated per chunk, so its pairs are produced by several
+    tasks instead of one.
     """
     songs = (log.where((F.col("page") == "NextSong") & F.col("song").isNotNull() & F.col("artist").isNotNull())
              .select("sessionId", "song", "artist").distinct())
     frequent = (songs.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_sessions).drop("n"))
     kept = songs.join(frequent, ["song", "artist"], "left_semi")
-    a = kept.select("sessionId", F.col("song").alias("song_a"), F.col("artist").alias("artist_a"))
-    b = kept.select("sessionId", F.col("song").alias("song_b"), F.col("artist").alias("artist_b"))
+    sizes = kept.groupBy("sessionId").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("__chunks"))
+    kept = kept.join(sizes, "sessionId")
+    a = (kept.select("sessionId", F.col("song").alias("song_a"), F.col("artist").alias("artist_a"),
+                     F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1)).alias("__c")))
+    b = kept.select("sessionId", F.col("song").alias("song_b"), F.col("artist").alias("artist_b"),
+                    F.pmod(F.xxhash64("song", "artist"), F.col("__chunks")).cast("int").alias("__c"))
     first = (F.col("song_a") < F.col("song_b")) | ((F.col("song_a") == F.col("song_b")) & (F.col("artist_a") < F.col("artist_b")))
-    return (a.join(b, "sessionId").where(first)
+    return (a.join(b, ["sessionId", "__c"]).where(first)
             .groupBy("song_a", "artist_a", "song_b", "artist_b").agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
 
