@@ -60,21 +60,24 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     nodes = cut_lineage(nodes)
     n, dangling_nodes = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    held = None
     dangling = dangling_nodes / n
     for r in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = (nodes.join(contrib, "node", "left")
-               .select("node", "has_out",
+        # The previous rank rides along in the same row, so the change needs no extra join.
+        new = (ranks.join(contrib, "node", "left")
+               .select("node", "has_out", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = cut_lineage(new) if (r + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        delta, dangling = (new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                           .agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
-                                F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)))
+        delta, dangling = (new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
+                                   F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)))
                            .first())
-        ranks.unpersist()
-        ranks = new
+        if held is not None:
+            held.unpersist()
+        held = new
+        ranks = new.select("node", "has_out", "rank")
         if delta < tol:
             break
     return ranks.select("node", "rank")
