@@ -6,9 +6,9 @@ only keep rows (curated customers, trainer readings, machine-learning rows) are
 the key set never travels to the driver, and repeated keys on the right add no rows.
 
 Two behaviours are kept on purpose and stated where they apply: trusted readings keep readings taken
-before the consent time together with name, email and phone; and the machine-learning zone as the
-project builds it matches landing trainer readings on time alone, so devices of non-consenting
-customers can pass (``machine_learning_curated_consented`` closes that gap).
+before the consent time together with name, email and phone; and the machine-learning zone built from
+landing trainer readings matches them on time alone, so devices of non-consenting customers can pass
+(``machine_learning_curated_consented`` closes that gap).
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ def accelerometer_trusted(trusted: DataFrame, readings: DataFrame) -> DataFrame:
 def customer_curated(trusted: DataFrame, readings: DataFrame, customers_only: bool = False) -> DataFrame:
     """Curated customers.
 
-    As the project writes it, this is the join of ``accelerometer_trusted`` (one row per reading).
-    ``customers_only=True`` gives the intended zone: trusted customer records with at least one reading.
+    By default the zone keeps the layout of ``accelerometer_trusted`` (one row per reading).
+    ``customers_only=True`` gives one row per trusted customer record with at least one reading.
     """
     if customers_only:
         return semi_join(trusted.select(*CUSTOMER_COLS), readings, "email", "user")
@@ -61,8 +61,8 @@ def customer_curated(trusted: DataFrame, readings: DataFrame, customers_only: bo
 def customer_serial_matches(curated: DataFrame, customers: DataFrame) -> DataFrame:
     """Curated rows paired with landing customers of the same serial number, right columns prefixed.
 
-    This is what the step-trainer job computes as written: landing customers without consent can
-    appear, and a shared serial multiplies rows.
+    Landing customers without consent can appear, and a shared serial multiplies rows; the trainer
+    zone itself is ``step_trainer_trusted``.
     """
     return inner_join_prefixed(curated, customers.select(*CUSTOMER_COLS), "serialNumber", "right_")
 
@@ -75,8 +75,9 @@ def step_trainer_trusted(trainer: DataFrame, curated: DataFrame) -> DataFrame:
 def machine_learning_curated(trainer: DataFrame, readings_trusted: DataFrame) -> DataFrame:
     """Trainer readings taken at the same instant as any trusted accelerometer reading.
 
-    Matching is on time alone, of any customer; pass landing trainer readings for the project's
-    behaviour or trusted ones (``machine_learning_curated_consented``) for a consent-safe zone.
+    Matching is on time alone, of any customer: given landing trainer readings, devices of
+    non-consenting customers can pass; given trusted ones (``machine_learning_curated_consented``) the
+    zone is consent-safe.
     """
     return semi_join(trainer.select(*TRAINER_COLS), readings_trusted, "sensorReadingTime", "timeStamp")
 
@@ -124,7 +125,7 @@ def accelerometer_trusted_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_curated_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write curated customers as the project does (one row per reading) and return them."""
+    """Write curated customers (one row per reading) and return them."""
     trusted, readings = _trusted_inputs(spark, folder)
     return _write_parquet_zone(spark, "customer_curated", customer_curated(trusted, readings))
 
@@ -137,7 +138,7 @@ def customer_curated_distinct_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def customer_serial_matches_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the step-trainer job's as-written result: curated rows paired by serial number."""
+    """Write curated rows paired with landing customers of the same serial number."""
     trusted, readings = _trusted_inputs(spark, folder)
     out = customer_serial_matches(customer_curated(trusted, readings), inputs.customer_landing(spark, folder))
     return _write_parquet_zone(spark, "customer_serial_matches", out)
@@ -151,7 +152,7 @@ def step_trainer_trusted_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def machine_learning_curated_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the machine-learning zone as the project builds it (landing readings matched on time)."""
+    """Write the machine-learning zone from landing trainer readings matched on time."""
     trusted, readings = _trusted_inputs(spark, folder)
     out = machine_learning_curated(inputs.step_trainer_landing(spark, folder),
                                    accelerometer_trusted(trusted, readings))
