@@ -111,3 +111,31 @@ def readings_before_consent_job(spark: SparkSession, folder: str) -> DataFrame:
 def research_export_pseudonymous_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pseudonymous research export as Parquet and return it."""
     return zone_store(spark).replace("research_export", research_export(_readings_trusted(spark, folder)))
+
+
+def consent_revocations(customers: DataFrame, readings: DataFrame) -> DataFrame:
+    """Customers whose current record withdraws research consent that an earlier record gave.
+
+    The current record is the one ``customer_latest`` keeps. ``trusted_readings`` counts the rows the
+    trusted readings zone holds for the customer (consenting records joined to readings by exact email),
+    which incremental loads never revisit when consent is withdrawn.
+    """
+    latest = customer_latest(customers).select(
+        "email_key", F.col("shareWithResearchAsOfDate").alias("current_consent"),
+        F.col("lastUpdateDate").alias("current_update"))
+    keyed = customers.withColumn("email_key", email_key("email"))
+    consented = (keyed.where(F.col("shareWithResearchAsOfDate") > 0).groupBy("email_key")
+                 .agg(F.max("shareWithResearchAsOfDate").alias("consented_at")))
+    revoked = (latest.join(consented, "email_key")
+               .where(F.col("current_consent").isNull() | (F.col("current_consent") <= 0)))
+    held = (accelerometer_trusted(customer_trusted(customers), readings)
+            .withColumn("email_key", email_key("email"))
+            .join(revoked.select("email_key"), "email_key", "left_semi")
+            .groupBy("email_key").agg(F.count(F.lit(1)).alias("trusted_readings")))
+    return (revoked.join(held, "email_key", "left")
+            .select("email_key", "consented_at", "current_update",
+                    F.coalesce("trusted_readings", F.lit(0)).cast("long").alias("trusted_readings")))
+
+
+def consent_revocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return consent_revocations(inputs.customer_landing(spark, folder), inputs.accelerometer_landing(spark, folder))

@@ -238,3 +238,14 @@ def listener_sessions_gap_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_plays_by_page_job(spark: SparkSession, folder: str) -> DataFrame:
     return sample_plays_by_page(_log(spark, folder))
+
+
+def plays_by_level_daily(log: DataFrame) -> DataFrame:
+    """Distinct plays and listeners per UTC day and subscription level, to follow conversions over time."""
+    plays = latest_plays(log, ["userId", "level"])
+    return (plays.groupBy(epoch_ms_to_utc_date("ts").alias("day"), "level")
+            .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct(listener()).alias("listeners")))
+
+
+def plays_by_level_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    return plays_by_level_daily(_log(spark, folder))
