@@ -249,3 +249,31 @@ def plays_by_level_daily(log: DataFrame) -> DataFrame:
 
 def plays_by_level_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     return plays_by_level_daily(_log(spark, folder))
+
+
+DURATION_BUCKETS = [(600, "<10m"), (1800, "10-30m"), (3600, "30-60m"), (7200, "1-2h")]
+LONGEST_BUCKET = "2h+"
+
+
+def session_length_distribution(log: DataFrame) -> DataFrame:
+    """Sessions per (level, duration bucket) with their mean number of distinct plays.
+
+    A session's duration runs from its first to its last action; its level is the level of its last
+    action (by time, then write position), so a session that upgraded counts as paid. Buckets: under 10
+    minutes, 10-30 minutes, 30-60 minutes, 1-2 hours and longer.
+    """
+    is_play = F.col("page") == "NextSong"
+    sessions = (log.groupBy("sessionId")
+                .agg(((F.max("ts") - F.min("ts")) / F.lit(1000.0)).alias("__secs"),
+                     F.count_distinct(F.when(is_play, F.struct("itemInSession", "ts"))).alias("__plays"),
+                     F.max_by("level", F.struct("ts", "log_file", "line_no")).alias("level")))
+    bucket = F.lit(LONGEST_BUCKET)
+    for limit, label in reversed(DURATION_BUCKETS):
+        bucket = F.when(F.col("__secs") < F.lit(limit), F.lit(label)).otherwise(bucket)
+    return (sessions.groupBy("level", bucket.alias("duration_bucket"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.avg("__plays").alias("mean_plays")))
+
+
+def session_length_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return session_length_distribution(_log(spark, folder))
+

@@ -1,6 +1,7 @@
 import csv
 import io
 import json
+import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -119,6 +120,7 @@ def test_quoted_csv_round_trip(spark, scratch):
     write_csv_quoted(df, path)
     back = read_csv_text(spark, path, names).first()
     assert tuple(back) == tuple(values)
-    raw = open([f"{path}/{p}" for p in __import__("os").listdir(path) if p.endswith(".csv")][0]).read()
-    assert raw.splitlines()[1].startswith('" edge "')
+    parts = [f"{path}/{p}" for p in os.listdir(path) if p.endswith(".csv")]
+    lines = [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
+    assert any(line.startswith('" edge ","say ""hi""","a,b","line') for line in lines)
     assert tuple(scan_csv_folder(spark, path, names).first()) == tuple(values)
