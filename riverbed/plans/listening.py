@@ -277,3 +277,24 @@ def session_length_distribution(log: DataFrame) -> DataFrame:
 def session_length_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     return session_length_distribution(_log(spark, folder))
 
+
+def level_conversion_funnel(log: DataFrame, horizons: tuple[int, ...] = (7, 14, 28)) -> DataFrame:
+    """Per weekly cohort of first-seen listeners: listeners and how many reach a paid level in time.
+
+    A listener's cohort is the week (starting Monday, UTC) of their first action; they count as reaching
+    paid within ``d`` days when some action of theirs on a paid level happens at most ``d`` days after
+    the first action (already paid at the start counts at once).
+    """
+    per_user = (log.where(F.col("userId") != "").groupBy("userId")
+                .agg(F.min("ts").alias("__first"),
+                     F.min(F.when(F.col("level") == "paid", F.col("ts"))).alias("__paid")))
+    cohort = F.date_trunc("week", epoch_ms_to_utc_date("__first").cast("timestamp_ntz")).cast("date")
+    delay = F.col("__paid") - F.col("__first")
+    return (per_user.groupBy(cohort.alias("cohort_week"))
+            .agg(F.count(F.lit(1)).alias("listeners"),
+                 *[F.count_if(delay <= F.lit(d * 86_400_000)).alias(f"paid_within_{d}d") for d in horizons]))
+
+
+def level_conversion_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    return level_conversion_funnel(_log(spark, folder))
+
