@@ -17,30 +17,45 @@ from riverbed.session import cut_lineage
 CHECKPOINT_EVERY = 4
 
 
-def bipartite_components(links: DataFrame, item: str, group_by: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component)`` for every node on an edge; a component is named by its smallest node.
+
+    Alternates two steps until nothing changes: every node links its larger neighbours to the least
+    node it knows, then links its smaller neighbours and itself to the least of them. Each component
+    ends as a star around its smallest node. The number of rounds grows with the logarithm of the
+    longest chain, and a hub's edges are spread over tasks: only a minimum is taken per node. Edges
+    with a null end are ignored; an empty input gives no rows.
+    """
+    given = cut_lineage(edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+                        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    links, state = given.where("u != v"), None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = cut_lineage(small.union(low.select("u", F.col("m").alias("v"))).distinct())
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if seen == state:
+            break
+        state = seen
+    nodes = given.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    found = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def bipartite_components(links: DataFrame, item: str, group_by: str) -> DataFrame:
     """Label each ``item`` with the smallest ``item`` connected to it through shared ``group_by`` values.
 
     ``links`` holds ``(item, group_by)`` pairs: items are linked when they share a ``group_by`` value,
-    and components are taken transitively. Items with no partner keep their own label. Labels
-    propagate as minima: a group takes the least label of its items, then each item the least label of
-    its groups, until no label changes (rounds grow with the component diameter, not its size).
+    and components are taken transitively. Items with no partner keep their own label. Linking each
+    item to the least item of its groups gives the same components as linking all pairs.
     """
-    edges = links.select(F.col(item).alias("i"), F.col(group_by).alias("g")).distinct()
-    edges = cut_lineage(edges)
-    labels = edges.select("i").distinct().withColumn("label", F.col("i"))
-    for r in range(max_rounds):
-        group_min = edges.join(labels, "i").groupBy("g").agg(F.min("label").alias("gl"))
-        pulled = edges.join(group_min, "g").groupBy("i").agg(F.min("gl").alias("pl"))
-        new = (labels.join(pulled, "i", "left")
-               .select("i", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        new = cut_lineage(new) if (r + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "i")
-                   .where(F.col("label") != F.col("old")).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("i", item)
+    links = links.select(F.col(item).alias("i"), F.col(group_by).alias("g")).distinct()
+    least = links.groupBy("g").agg(F.min("i").alias("m"))
+    return (connected_components(links.join(least, "g"), "i", "m")
+            .select(F.col("node").alias(item), F.col("component").alias("label")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
@@ -48,7 +63,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
 
     Each node passes ``damping`` of its rank along its out-edges in proportion to weight; the rank of
     nodes without out-edges is spread evenly over all nodes, and ``1 - damping`` is spread evenly.
-    Iterates until the L1 change falls below ``tol``; each round is one Spark job.
+    Iterates until the L1 change falls below ``tol``; each round is one Spark job. No edges give no
+    ranks. Raises if ``max_rounds`` do not suffice, rather than return unfinished ranks.
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     share = cut_lineage(edges.join(out_w, "src")
@@ -59,6 +75,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     nodes = cut_lineage(nodes)
     n, dangling_nodes = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     held = None
     dangling = dangling_nodes / n
@@ -79,5 +97,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         held = new
         ranks = new.select("node", "has_out", "rank")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank changed by {delta:.3g} in round {max_rounds}; the tolerance is {tol:.3g}")

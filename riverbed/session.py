@@ -35,17 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs keep their zones, keyed tables, stream checkpoints and lineage cuts under it, so that every
     executor sees them and a lost executor loses nothing.
 
-    In local mode (one machine) an unset folder is replaced by a fresh temporary one; on a cluster an
-    unset folder is an error, since a machine-local folder is invisible to other executors.
+    The folder itself is used, not the per-application subfolder that Spark makes in it for lineage
+    cuts, so a later application finds what an earlier one wrote. If only ``setCheckpointDir`` was
+    called, that is the parent of the subfolder. In local mode (one machine) an unset folder is
+    replaced by a fresh temporary one; on a cluster an unset folder is an error, since a machine-local
+    folder is invisible to other executors.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and not sc.getCheckpointDir():
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for job outputs")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        d = sc.getCheckpointDir()
-    return d.rstrip("/")
+    return (d or sc.getCheckpointDir().rstrip("/").rpartition("/")[0]).rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
@@ -71,3 +73,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table under the shared folder and return a reader of it.
+
+    Unlike a checkpoint the copy is compressed and column-pruned on later reads, and Spark knows its
+    size, so that a join broadcasts it only when it is small.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
