@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,39 +40,51 @@ def starts(h: np.ndarray) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
-def cut_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows ``(doc_id, start, passage, items)``; ``passage`` identifies the set of shingles ``items``."""
-    for batch in batches:
-        docs, firsts, sets = [], [], []
-        for doc_id, h in zip(batch["doc_id"], word_hashes(batch["text"])):
-            s = shingles(h, SHINGLE) if len(h) >= PASSAGE else np.empty(0, np.int64)
-            at = starts(s)
-            docs.append(np.full(len(at), doc_id))
-            firsts.append(at)
-            sets.append(s[at[:, None] + np.arange(PASSAGE - SHINGLE + 1)])
-        if not docs:
-            continue
-        items = np.sort(np.concatenate(sets), axis=1)
-        odd = np.uint64(0x9E3779B97F4A7C15)
-        name = np.zeros(len(items), np.uint64)
-        for k in range(items.shape[1]):
-            name = name * odd + items[:, k].astype(np.uint64)
-        yield pd.DataFrame({"doc_id": np.concatenate(docs).astype(np.int64), "start": np.concatenate(firsts).astype(np.int32),
-                            "passage": mixed(name), "items": list(items)})
-
-
-def band_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def cut_passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(doc_id, start, items)`` of all passages: where they start and the shingles they hold, sorted."""
+    docs, sets = [np.empty(0, np.int64)], [np.empty((0, PASSAGE - SHINGLE + 1), np.int64)]
+    firsts = [np.empty(0, np.int32)]
+    for doc_id, h in zip(batch["doc_id"].to_numpy(), word_hashes(batch["text"].to_pylist())):
+        s = shingles(h, SHINGLE) if len(h) >= PASSAGE else np.empty(0, np.int64)
+        at = starts(s)
+        docs.append(np.full(len(at), doc_id))
+        firsts.append(at.astype(np.int32))
+        sets.append(s[at[:, None] + np.arange(PASSAGE - SHINGLE + 1)])
+    return np.concatenate(docs), np.concatenate(firsts), np.sort(np.concatenate(sets), axis=1)
+
+
+def names(items: np.ndarray) -> np.ndarray:
+    """One value per row that stands for the set of its items."""
+    name = np.zeros(len(items), np.uint64)
+    for k in range(items.shape[1]):
+        name = name * np.uint64(0x9E3779B97F4A7C15) + items[:, k].astype(np.uint64)
+    return mixed(name)
+
+
+def lists_of(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(rows.ravel()))
+
+
+def passage_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``(doc_id, start, passage, keys)``: one key per band."""
-    for found in cut_passages(batches):
-        items = np.stack(found["items"]).astype(np.uint64) if len(found) else np.empty((0, 1), np.uint64)
+    for batch in batches:
+        docs, firsts, items = cut_passages(batch)
+        values = items.astype(np.uint64)
         keys = np.empty((len(items), BANDS), np.int64)
         for b in range(BANDS):
             key = np.full(len(items), b + 1, np.uint64)
             for r in range(ROWS):
-                least = mixed(items ^ np.uint64(0x632BE59BD9B4E019 * (b * ROWS + r + 1) % 2**64)).min(1)
+                least = mixed(values ^ np.uint64(0x632BE59BD9B4E019 * (b * ROWS + r + 1) % 2**64)).min(1)
                 key = key * np.uint64(0x9E3779B97F4A7C15) + least.astype(np.uint64)
             keys[:, b] = mixed(key)
-        yield found.drop(columns="items").assign(keys=list(keys))
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(firsts), pa.array(names(items)), lists_of(keys)], ["doc_id", "start", "passage", "keys"])
+
+
+def passage_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``(passage, items)``."""
+    for batch in batches:
+        _, _, items = cut_passages(batch)
+        yield pa.RecordBatch.from_arrays([pa.array(names(items)), lists_of(items)], ["passage", "items"])
 
 
 def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -85,14 +97,19 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     document, or in repeated rows of one id, is left alone.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    cut = materialize(docs.mapInPandas(band_keys, "doc_id long, start int, passage long, keys array<long>"), "passages")
-
-    keyed = cut.select("passage", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).where("a != b").select("key")
-    lists = materialize(keyed.join(shared, "key").select("key", F.col("passage").alias("id"), F.lit(0).alias("rank")).distinct(), "passages")
+    cut = materialize(docs.mapInArrow(passage_keys, "doc_id long, start int, passage long, keys array<long>"), "passages")
+
+    # Passages of one document overlap and so often share a key; only keys of several documents count.
+    keyed = cut.select(F.hash("doc_id").alias("doc"), "passage", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("key")
+    shared = materialize(shared, "passages")
+    near = only_members(keyed, F.col("key"), shared, F.col("key")).join(shared, "key").select("key", "passage").distinct()
+    near = materialize(near, "passages")
+    several = near.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    lists = materialize(near.join(several, "key").select("key", F.col("passage").alias("id"), F.lit(0).alias("rank")), "passages")
     listed = lists.select("id").distinct()
     holders = only_members(cut, F.col("passage"), listed, F.col("id")).select("doc_id").distinct()
-    sets = only_members(docs, F.col("doc_id"), holders, F.col("doc_id")).mapInPandas(cut_passages, "doc_id long, start int, passage long, items array<long>")
+    sets = only_members(docs, F.col("doc_id"), holders, F.col("doc_id")).mapInArrow(passage_items, "passage long, items array<long>")
     sets = only_members(sets, F.col("passage"), listed, F.col("id")).select(F.col("passage").alias("id"), F.array_distinct("items").alias("items"))
     sets = materialize(sets.join(listed, "id", "left_semi").dropDuplicates(["id"]), "passages")
     groups = materialize(similar_groups(lists, sets, percent, "passages"), "passages")
