@@ -1,9 +1,9 @@
 """Groups of similar sets, found from lists of sets that share a key.
 
-Pairing a list with itself would cost the square of its length. Instead each list elects a few hubs and
-every member is compared with those; verified links are merged into components. Only members that this
-leaves outside the main component of a list are compared with the whole list, in blocks of bounded size,
-so every link between two sets of one list still counts.
+Pairing a list with itself would cost the square of its length, so only short lists are. A longer one
+elects a few hubs and every member is compared with those; verified links are merged into components.
+Only members that this leaves outside the main component of a list are compared with the whole list, in
+blocks of bounded size, so every link between two sets of one list still counts.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from riverbed.operators.graph import connected_components
 from riverbed.session import materialize
 
-#: Hubs per list: members are dealt to so many, and each is compared with all of them.
+#: Lists of at most so many members are compared in full.
+SHORT = 16
+#: Hubs of a longer list, each compared with all members.
 HUBS = 4
 #: Members per block when a rest is compared with a whole list.
 BLOCK = 512
@@ -79,10 +81,13 @@ def similar_groups(lists: DataFrame, sets: DataFrame, percent: int, job: str,
     ``sets(id, items, sketch)``: distinct items per id; ``sketch`` only if ``may_match`` is given. Ids
     are longs. Two ids are linked if they share a key and their sets reach ``percent`` / 100.
     """
-    hubs = (lists.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("h"))
-            .agg(F.min(F.struct("rank", "id")).alias("hub")).select("key", F.col("hub.id").alias("hub")))
-    pairs = (lists.join(hubs, "key").where("id != hub")
-             .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+    sizes = lists.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    short = lists.join(sizes.where(F.col("n") <= SHORT), "key").select("key", "id")
+    long = lists.join(sizes.where(F.col("n") > SHORT), "key")
+    hubs = (long.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("h"))
+            .agg(F.min(F.struct("rank", "id")).alias("hub")).select("key", F.col("hub.id").alias("b")))
+    pairs = (short.join(short.withColumnRenamed("id", "b"), "key").where("id < b").select(F.col("id").alias("a"), "b")
+             .union(long.join(hubs, "key").where("id != b").select(F.least("id", "b"), F.greatest("id", "b"))).distinct())
     links = materialize(verified(pairs, sets, percent, may_match), job)
     found = connected_components(links, "a", "b")
 
@@ -91,7 +96,7 @@ def similar_groups(lists: DataFrame, sets: DataFrame, percent: int, job: str,
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     open_lists = (parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                            F.sum("n").alias("total"), F.max("n").alias("most"), F.count(F.lit(1)).alias("groups"))
-                  .where(F.col("groups") > 1).where(F.col("total") > HUBS)
+                  .where(F.col("groups") > 1).where(F.col("total") > SHORT)
                   .select("key", "main", F.ceil(F.col("total") / BLOCK).cast("int").alias("wide"),
                           F.ceil((F.col("total") - F.col("most")) / BLOCK).cast("int").alias("deep")))
     placed = placed.join(open_lists, "key").withColumn("rest", F.col("component") != F.col("main"))
