@@ -21,8 +21,9 @@ from riverbed.inputs import read_table
 from riverbed.session import materialize
 
 SEQUENCE = 2048
-#: Distinct words whose ids a Python worker remembers, about 100 MB.
-CACHED_WORDS = 1 << 19
+#: Distinct words whose ids a Python worker remembers from task to task, about 150 MB.
+CACHED_WORDS = 3 << 18
+KNOWN: dict[str, dict[bytes, bytes]] = {}
 #: Pieces numbered together; longer runs of equal lengths are split over more tasks.
 PIECES_PER_TASK = 100_000
 
@@ -37,14 +38,15 @@ def token_pieces(tokenizer_file: str, size: int) -> Callable[[Iterator[pd.DataFr
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[bytes, bytes] = {}
+        known = KNOWN.setdefault(tokenizer_file, {})
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = (text or "").encode("utf-8", "surrogatepass").split()
-                new = list(set(words) - known.keys())
+                new = [w for w in set(words) if w not in known]
                 if len(known) + len(new) > CACHED_WORDS:
-                    known, new = {}, list(set(words))
+                    known.clear()
+                    new = list(set(words))
                 for k in range(0, len(new), 1000):
                     part = new[k:k + 1000]
                     plain = [w.decode("utf-8", "replace") for w in part]
