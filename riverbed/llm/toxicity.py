@@ -91,8 +91,10 @@ def surprise(x: float, mean: float, deviation: float) -> float:
     return -math.log10(-math.expm1(-math.exp(-z))) if z < 30 else z / math.log(10)
 
 
-def probability(x: float, m: Model) -> float:
-    return 1 / (1 + math.exp(min(max(-m.offset - m.slope * surprise(x, m.mean, m.deviation), -700.0), 700.0)))
+def probability(x: float, has_passage: bool, m: Model) -> float:
+    """That a text is toxic. One without a toxic passage is no surprise, however short it is."""
+    surprising = surprise(x, m.mean, m.deviation) if has_passage else 0.0
+    return 1 / (1 + math.exp(min(max(-m.offset - m.slope * surprising, -700.0), 700.0)))
 
 
 def logistic_curve(x: np.ndarray, hits: np.ndarray, n: np.ndarray) -> tuple[float, float]:
@@ -121,15 +123,16 @@ def learn(train: DataFrame) -> Model:
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "x": [evidence(t, weights)[0] for t in batch["text"]]})
+            found = [evidence(t, weights) for t in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "x": [x for x, _ in found], "has_passage": [bool(p) for _, p in found]})
 
-    measured = train.mapInPandas(measure, "toxic int, x double")
+    measured = train.mapInPandas(measure, "toxic int, x double, has_passage boolean")
     # Rounded evidence has few distinct values, however many documents there are.
-    steps = measured.groupBy("toxic", F.round("x", 1).alias("x")).count().toPandas()
+    steps = measured.groupBy("toxic", "has_passage", F.round("x", 1).alias("x")).count().toPandas()
     clean_steps = steps[steps["toxic"] == 0]
     mean = float(np.average(clean_steps["x"], weights=clean_steps["count"]))
     deviation = float(np.average((clean_steps["x"] - mean) ** 2, weights=clean_steps["count"]) ** 0.5)
-    x = np.array([surprise(v, mean, deviation) for v in steps["x"]])
+    x = np.array([surprise(v, mean, deviation) if p else 0.0 for v, p in zip(steps["x"], steps["has_passage"])])
     return Model(weights, mean, deviation, *logistic_curve(x, (steps["count"] * steps["toxic"]).to_numpy(float), steps["count"].to_numpy(float)))
 
 
@@ -138,7 +141,7 @@ def score_with(model: Model) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
         for batch in batches:
             found = [evidence(t, model.weights) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"],
-                                "score": [probability(x, model) for x, _ in found],
+                                "score": [probability(x, bool(p), model) for x, p in found],
                                 "passages": [[{"first_word": a, "last_word": b, "weight": s} for a, b, s in p] for _, p in found]})
     return run
 
