@@ -22,7 +22,7 @@ from riverbed.functions.numbers import blank_to_null, text_to_int
 from riverbed.operators.keyed import clustered, last_write_wins, split_null_keys
 from riverbed.operators.quality import row_count_report
 from riverbed.plans.landing import folder_lines
-from riverbed.session import fresh_path, job_dir
+from riverbed.session import fresh_path, job_dir, materialize
 from riverbed.sinks.tables import TableStore
 from riverbed.sinks.files import read_csv_text, write_csv_quoted
 from riverbed.sources.csv_text import csv_from_lines
@@ -225,14 +225,16 @@ def keyed_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     are quarantined per table (under ``refresh/quarantine/<table>``) and the rest is loaded. Numbers that
     do not parse fail the job.
     """
-    extract = event_extract(inputs.landing_lines(spark, folder))
+    extract = materialize(event_extract(inputs.landing_lines(spark, folder)), "keyed_refresh/records")
     root = job_dir(spark, "keyed_refresh")
     written = write_extract(spark, extract, fresh_path(f"{root}/event_extract"))
     events = events_from_extract(extract)
+    rejects = {}
 
     def load(name: str, build, key: list[str]) -> DataFrame:
         ok, rejected = split_null_keys(events, key)
         rejected.write.parquet(fresh_path(f"{root}/quarantine/{name}"))
+        rejects[name] = rejected.count()
         return write_keyed_table(spark, name, build(ok), "keyed_refresh")
 
     library = load("music_library", music_library, LIBRARY_KEY)
@@ -243,4 +245,7 @@ def keyed_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
         ("music_artist_detail", detail), ("song_in_session", song_in_session(library, *SESSION_ITEM)),
         ("session_playlist", session_playlist(artist, *PLAYLIST_USER_SESSION)),
         ("song_listeners", song_listeners(detail, LISTENED_TITLE))])
-    return report.select(F.col("table_name").alias("name"), "row_count")
+    rejected_rows = F.lit(0)
+    for name, n in rejects.items():
+        rejected_rows = F.when(F.col("table_name") == name, n).otherwise(rejected_rows)
+    return report.select(F.col("table_name").alias("name"), "row_count", rejected_rows.cast("long").alias("rejected_rows"))

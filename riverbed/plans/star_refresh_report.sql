@@ -30,16 +30,18 @@ WITH ev_cells AS (
          CAST(NULLIF(m['year'], '') AS INTEGER) AS year
   FROM sg
 ), plays AS (
-  SELECT * FROM events WHERE page = 'NextSong' AND userid IS NOT NULL
+  SELECT * FROM events WHERE page = 'NextSong'
 ), fact AS (
-  SELECT 1 FROM plays p LEFT JOIN songs s
+  SELECT p.userid IS NOT NULL AND p.sessionid IS NOT NULL AND p.ts IS NOT NULL AS ok FROM plays p LEFT JOIN songs s
     ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
-  WHERE p.sessionid IS NOT NULL AND p.ts IS NOT NULL
+), users AS (
+  SELECT DISTINCT userid, firstname, lastname, gender, level FROM plays
 ), counts AS (
-  SELECT 'songplays' AS table_name, (SELECT count(*) FROM fact) AS row_count, 1 AS pos
-  UNION ALL SELECT 'users', (SELECT count(*) FROM (SELECT DISTINCT userid, firstname, lastname, gender, level FROM plays)), 2
-  UNION ALL SELECT 'songs', (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM songs)), 3
-  UNION ALL SELECT 'artists', (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, lat, lon FROM songs)), 4
-  UNION ALL SELECT 'time', (SELECT count(*) FROM fact), 5
+  SELECT 'songplays' AS table_name, count(*) FILTER (ok) AS row_count, count(*) FILTER (NOT ok) AS rejected_rows, 1 AS pos FROM fact
+  UNION ALL SELECT 'users', count(userid), count(*) - count(userid), 2 FROM users
+  UNION ALL SELECT 'songs', count(*), 0, 3 FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM songs)
+  UNION ALL SELECT 'artists', count(*), 0, 4 FROM (SELECT DISTINCT artist_id, artist_name, artist_location, lat, lon FROM songs)
+  UNION ALL SELECT 'time', count(*) FILTER (ok), 0, 5 FROM fact
 )
-SELECT table_name, CAST(row_count AS BIGINT) AS row_count, row_count > 0 AS passed FROM counts ORDER BY pos
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, CAST(rejected_rows AS BIGINT) AS rejected_rows, row_count > 0 AS passed
+FROM counts ORDER BY pos

@@ -14,7 +14,7 @@ Two shapes cover every incremental job:
   no earlier output is ever deleted.
 
 Streams run with ``availableNow`` triggers: each run processes everything that has arrived, in
-micro-batches of ``max_files`` files, and stops. State lives under the shared folder in a location
+micro-batches of bounded size, and stops. State lives under the shared folder in a location
 derived from the job name and the input location, so different inputs never share progress.
 """
 
@@ -36,18 +36,17 @@ def state_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{job_dir(spark, 'streams')}/{job}/{tag}"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` as they arrive."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+def table_stream(spark: SparkSession, folder: str, name: str, max_bytes: int = 10 * 2**30) -> DataFrame:
+    """Stream the Parquet files of table ``name`` in ``folder`` as they arrive, ``max_bytes`` per micro-batch.
 
-
-def folder_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-                  max_files: int = 100) -> DataFrame:
-    """Stream every file under ``path`` (at any depth) of a format, oldest first."""
-    return (spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", max_files).load(path))
+    A table is a folder of part files or, if small, a single file.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes)
+    if any(f"/{name}.parquet/" in f for f in table.inputFiles()):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def append_available(stream: DataFrame, out: str, checkpoint: str, fmt: str = "parquet") -> None:

@@ -6,6 +6,8 @@ import numpy as np
 
 from oracle import data_dir
 from riverbed import schemas
+import pytest
+
 from riverbed.operators.graph import bipartite_components, pagerank
 from riverbed.plans import estimates, graphs, listening
 from riverbed.plans.lake import customer_trusted
@@ -125,3 +127,25 @@ def test_sample_fractions_within_bound(spark):
         f = 0.01 if page == "NextSong" else 0.1
         assert abs(kept.get(page, 0) - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, listening.sample_plays_by_page(log).collect()))
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.createDataFrame([(i + d, i) for i in range(1500) for d in (0, 1)], "item long, g long")
+    got = bipartite_components(links, "item", "g")
+    assert got.count() == 1501 and got.where("label != 0").count() == 0
+
+
+def test_pagerank_without_edges_and_unfinished(spark):
+    edges = spark.createDataFrame([], "src string, dst string, weight double")
+    assert pagerank(edges).count() == 0
+    with pytest.raises(RuntimeError):
+        pagerank(spark.createDataFrame([("a", "b", 1.0), ("b", "a", 2.0), ("b", "c", 1.0)], edges.schema), max_rounds=1)
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, scratch):
+    from riverbed.streaming.incremental import run_append, table_stream
+    spark.range(10).repartition(3).write.parquet(f"{scratch}/numbers.parquet")
+    run = lambda: run_append(spark, "part_files", scratch, table_stream(spark, scratch, "numbers")).count()
+    assert run() == 10
+    spark.range(10, 15).write.mode("append").parquet(f"{scratch}/numbers.parquet")
+    assert (run(), run()) == (15, 15)
