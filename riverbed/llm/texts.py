@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Words of the membership bitmap (64 bits each), so 4 MB when broadcast, whatever the input's size.
 BITMAP_WORDS = 1 << 18
+#: Characters whose words are held as objects at once; an Arrow batch may have many times more.
+SLICE = 1 << 21
 
 
 def words(text: str | None) -> list[bytes]:
@@ -32,15 +34,27 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(1)).astype(np.int64)
 
 
+def slices(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
+    """The words of the texts, a few million characters at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append(words(text))
+        size += len(text or "")
+        if size >= SLICE:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """One array of 64-bit word hashes per text, in word order."""
-    split = [words(t) for t in texts]
-    flat = np.empty(sum(map(len, split)), dtype=object)
-    flat[:] = list(chain.from_iterable(split))
-    hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
-    ends = np.cumsum([len(w) for w in split])
-    for w, end in zip(split, ends):
-        yield hashes[end - len(w):end]
+    for split in slices(texts):
+        flat = np.empty(sum(map(len, split)), dtype=object)
+        flat[:] = list(chain.from_iterable(split))
+        hashes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)
+        ends = np.cumsum([len(w) for w in split])
+        for w, end in zip(split, ends):
+            yield hashes[end - len(w):end]
 
 
 def shingles(h: np.ndarray, size: int) -> np.ndarray:

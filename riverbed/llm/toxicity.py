@@ -93,6 +93,8 @@ def surprise(x: float, mean: float, deviation: float) -> float:
 
 def probability(x: float, has_passage: bool, m: Model) -> float:
     """That a text is toxic. One without a toxic passage is no surprise, however short it is."""
+    if math.isinf(m.offset):
+        return float(m.offset > 0)
     surprising = surprise(x, m.mean, m.deviation) if has_passage else 0.0
     return 1 / (1 + math.exp(min(max(-m.offset - m.slope * surprising, -700.0), 700.0)))
 
@@ -113,7 +115,7 @@ def learn(train: DataFrame) -> Model:
     sizes = {r["toxic"]: r["count"] for r in train.groupBy("toxic").count().collect()}
     clean, bad = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not bad:
-        return Model({}, offset=-700.0 if not bad else 700.0)
+        return Model({}, offset=math.inf if bad else -math.inf)
     prior = PRIOR * (F.col("clean") + F.col("bad")) / (clean + bad) + 0.01
     a, b = F.col("bad") + prior, F.col("clean") + prior
     ratio = F.log(a / (bad + PRIOR - a)) - F.log(b / (clean + PRIOR - b))
