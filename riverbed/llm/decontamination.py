@@ -12,11 +12,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
-from riverbed.llm.texts import only_members, shingles, without_members, word_hashes
+from riverbed.llm.texts import only_members, portions, shingles, without_members, word_hashes
 from riverbed.session import materialize
 
 SEED = 3
@@ -35,16 +36,19 @@ def item_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["item_id", "seed"])
 
 
-def seed_hits(slots: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Where texts hold a trigram whose slot is taken."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc_id, h in zip(batch["doc_id"], word_hashes(batch["text"])):
+def seed_hits(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Where texts hold a trigram whose slot is taken; ``slots`` has one bit for each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            docs, seeds, spots = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+            for doc_id, h in zip(batch["doc_id"].to_numpy(), word_hashes(batch["text"].to_pylist())):
                 s = shingles(h, SEED)
-                at = np.flatnonzero(slots[s % SLOTS])
-                out.append(pd.DataFrame({"doc_id": doc_id, "seed": s[at], "at": at}))
-            yield pd.concat(out) if out else pd.DataFrame({"doc_id": [], "seed": [], "at": []})
+                slot = s % SLOTS
+                at = np.flatnonzero(slots[slot >> 3] >> (slot & 7) & 1)
+                docs.append(np.full(len(at), doc_id))
+                seeds.append(s[at])
+                spots.append(at.astype(np.int32))
+            yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(docs), "seed": np.concatenate(seeds), "at": np.concatenate(spots)})
     return run
 
 
@@ -63,8 +67,8 @@ def alignment(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * max(1, len(item))), end
 
 
-def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in map(pa.RecordBatch.to_pandas, portions(batches)):
         out = []
         items = {i: h for i, h in zip(batch["item_id"], word_hashes(batch["item_text"]))}
         for doc_id, item_id, spots, text in zip(batch["doc_id"], batch["item_id"], batch["spots"], word_hashes(batch["text"])):
@@ -76,7 +80,8 @@ def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     score, end = alignment(item, text[low:done])
                     best = max(best, (score, low + end))
             out.append((doc_id, item_id, *best))
-        yield pd.DataFrame(out, columns=["doc_id", "item_id", "score", "end_word"])
+        found = pd.DataFrame(out, columns=["doc_id", "item_id", "score", "end_word"])
+        yield pa.RecordBatch.from_pandas(found.astype({"doc_id": "int64", "item_id": "int64", "score": "float64", "end_word": "int64"}))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
@@ -93,8 +98,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, contained: float = CONTA
     slots = np.zeros(SLOTS, bool)
     taken = seeds.select(F.pmod("seed", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
     slots[taken.toPandas()["slot"].to_numpy()] = True
+    slots = np.packbits(slots, bitorder="little")
 
-    hits = docs.mapInPandas(seed_hits(slots), "doc_id long, seed long, at int")
+    hits = docs.mapInArrow(seed_hits(slots), "doc_id long, seed long, at int")
     hits = materialize(hits.join(seeds.select("seed").distinct(), "seed", "left_semi"), "decontamination")
     spread = hits.select("seed", "doc_id").distinct().groupBy("seed").agg(F.count(F.lit(1)).alias("docs"))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.coalesce("docs", F.lit(0)), "seed"))
@@ -102,7 +108,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, contained: float = CONTA
     found = materialize(hits.join(rare, "seed").groupBy("doc_id", "item_id").agg(F.collect_set("at").alias("spots")), "decontamination")
     texts = only_members(docs, F.col("doc_id"), found, F.col("doc_id"))
     aligned = (found.join(items, "item_id").join(texts, "doc_id")
-               .mapInPandas(align, "doc_id long, item_id long, score double, end_word long"))
+               .mapInArrow(align, "doc_id long, item_id long, score double, end_word long"))
     return aligned.where(F.col("score") >= contained).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), F.max_by("end_word", "score").alias("end_word"))
 
 

@@ -13,27 +13,28 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
 from riverbed.llm.similar import similar_groups
-from riverbed.llm.texts import only_members, shingles, without_members, word_hashes
+from riverbed.llm.texts import only_members, portions, shingles, without_members, word_hashes
 from riverbed.session import materialize
 
 SKETCH = 64
 
 
-def shingle_sets(size: int, full: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def shingle_sets(size: int, full: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per text its set of shingles: the sketch and what identifies the set, and all items if ``full``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [np.unique(shingles(h, size)) for h in word_hashes(batch["text"])]
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                                "sketch": [s[:SKETCH] for s in sets]})
-            yield out.assign(items=sets) if full else out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = pa.list_(pa.int64())
+        for batch in portions(batches):
+            sets = [np.unique(shingles(h, size)) for h in word_hashes(batch["text"].to_pylist())]
+            out = {"doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                   "set_id": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                   "sketch": pa.array([s[:SKETCH] for s in sets], lists)}
+            yield pa.RecordBatch.from_pydict(out | {"items": pa.array(sets, lists)} if full else out)
     return run
 
 
@@ -65,7 +66,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     are kept, each as its own component (null).
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    features = materialize(docs.mapInPandas(shingle_sets(shingle, False), "doc_id long, n_shingles long, set_id binary, sketch array<long>"), "near_dedup")
+    features = materialize(docs.mapInArrow(shingle_sets(shingle, False), "doc_id long, n_shingles long, set_id binary, sketch array<long>"), "near_dedup")
     filled = features.where("n_shingles > 0 and doc_id is not null")
     copies = filled.groupBy("set_id").agg(F.min("doc_id").alias("id"))
     # If one doc_id comes with several texts, the one with the least set_id is compared with others.
@@ -74,7 +75,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     lists = materialize(rare_value_lists(ids.dropDuplicates(["id"]), percent), "near_dedup")
     listed = lists.select("id").distinct().join(chosen, "id")
     sets = only_members(docs, F.col("doc_id"), listed, F.col("id"))
-    sets = (sets.mapInPandas(shingle_sets(shingle, True), "doc_id long, n_shingles long, set_id binary, sketch array<long>, items array<long>")
+    sets = (sets.mapInArrow(shingle_sets(shingle, True), "doc_id long, n_shingles long, set_id binary, sketch array<long>, items array<long>")
             .withColumnRenamed("doc_id", "id"))
     sets = materialize(sets.join(listed, ["id", "set_id"], "left_semi").dropDuplicates(["id"]), "near_dedup")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
 from riverbed.llm.similar import similar_groups
-from riverbed.llm.texts import mixed, only_members, shingles, word_hashes
+from riverbed.llm.texts import mixed, only_members, portions, shingles, word_hashes
 from riverbed.session import materialize
 
 SHINGLE = 5
@@ -67,7 +67,7 @@ def lists_of(rows: np.ndarray) -> pa.ListArray:
 
 def passage_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``(doc_id, start, passage, keys)``: one key per band."""
-    for batch in batches:
+    for batch in portions(batches):
         docs, firsts, items = cut_passages(batch)
         values = items.astype(np.uint64)
         keys = np.empty((len(items), BANDS), np.int64)
@@ -82,7 +82,7 @@ def passage_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def passage_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``(passage, items)``."""
-    for batch in batches:
+    for batch in portions(batches):
         _, _, items = cut_passages(batch)
         yield pa.RecordBatch.from_arrays([pa.array(names(items)), lists_of(items)], ["passage", "items"])
 

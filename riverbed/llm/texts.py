@@ -11,6 +11,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(1)).astype(np.int64)
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, in order, with at most a few million bytes of ``text`` at a time.
+
+    A batch is cut by rows, so it may hold many times more; only a single longer text exceeds the size.
+    """
+    for batch in batches:
+        portion = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64) // SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(batch)]
+        for first, end in zip(cuts, cuts[1:]):
+            yield batch.slice(first, end - first)
+
+
 def slices(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
     """The words of the texts, a few million characters at a time."""
     held, size = [], 0
