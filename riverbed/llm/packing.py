@@ -14,34 +14,37 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
+from riverbed.llm.texts import portions
 from riverbed.session import materialize
 
 SEQUENCE = 2048
 #: Distinct words whose ids a Python worker remembers from task to task, about 150 MB.
 CACHED_WORDS = 3 << 18
 KNOWN: dict[str, dict[bytes, bytes]] = {}
+PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 #: Pieces numbered together; longer runs of equal lengths are split over more tasks.
 PIECES_PER_TASK = 100_000
 
 
-def token_pieces(tokenizer_file: str, size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def token_pieces(tokenizer_file: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pieces of at most ``size`` ids of each text, with a checksum of their ids.
 
     This vocabulary drops white space and never joins characters across it, so a text's ids are those of
     its words one after the other, and each distinct word is tokenized once.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_file)
         known = KNOWN.setdefault(tokenizer_file, {})
-        for batch in batches:
+        for batch in portions(batches):
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = (text or "").encode("utf-8", "surrogatepass").split()
                 new = [w for w in set(words) if w not in known]
                 if len(known) + len(new) > CACHED_WORDS:
@@ -55,7 +58,7 @@ def token_pieces(tokenizer_file: str, size: int) -> Callable[[Iterator[pd.DataFr
                 ids = b"".join([known[w] for w in words]) + bytes(4)
                 out += [(doc_id, k // size, k, min(size, len(ids) // 4 - k), zlib.crc32(ids[4 * k:4 * (k + size)]))
                         for k in range(0, len(ids) // 4, size)]
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=PIECE.names, dtype=object), PIECE, preserve_index=False)
     return run
 
 
@@ -152,7 +155,7 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUE
     end with id 0, so an empty or null text is one piece of one id. Only documents longer than a
     sequence are cut. Repeated rows are packed as often as they occur.
     """
-    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         token_pieces(tokenizer_file, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long")
     return packed(pieces, capacity)
 
