@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
-from riverbed.llm.texts import only_members, portions, shingles, without_members, word_hashes
+from riverbed.llm.texts import only_members, portions, shingles, small_batches, without_members, word_hashes
 from riverbed.session import materialize
 
 SEED = 3
@@ -91,7 +91,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, contained: float = CONTA
     is where the copy ends. Items and documents without words or without an id match nothing. Repeated
     rows give one result.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("item_text")).where("item_id is not null and item_text is not null")
     items = items.groupBy("item_id").agg(F.max("item_text").alias("item_text"))
     seeds = materialize(items.withColumnRenamed("item_text", "text").mapInPandas(item_seeds, "item_id long, seed long"), "decontamination")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
 from riverbed.llm.similar import similar_groups
-from riverbed.llm.texts import only_members, portions, shingles, without_members, word_hashes
+from riverbed.llm.texts import only_members, portions, shingles, small_batches, without_members, word_hashes
 from riverbed.session import materialize
 
 SKETCH = 64
@@ -65,7 +65,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     and is linked with nothing. Repeated rows stay and get equal values. Rows with a null ``doc_id``
     are kept, each as its own component (null).
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     features = materialize(docs.mapInArrow(shingle_sets(shingle, False), "doc_id long, n_shingles long, set_id binary, sketch array<long>"), "near_dedup")
     filled = features.where("n_shingles > 0 and doc_id is not null")
     copies = filled.groupBy("set_id").agg(F.min("doc_id").alias("id"))

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
-from riverbed.llm.texts import portions
+from riverbed.llm.texts import portions, small_batches
 from riverbed.session import materialize
 
 SEQUENCE = 2048
-#: Distinct words whose ids a Python worker remembers from task to task, about 150 MB.
-CACHED_WORDS = 3 << 18
-KNOWN: dict[str, dict[bytes, bytes]] = {}
+#: A Python worker remembers the ids of words from task to task: of so many met last, and of as many
+#: before those, together about 100 MB.
+CACHED_WORDS = 1 << 18
+KNOWN: dict[str, tuple[dict[bytes, bytes], dict[bytes, bytes]]] = {}
 PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 #: Pieces numbered together; longer runs of equal lengths are split over more tasks.
 PIECES_PER_TASK = 100_000
@@ -41,15 +42,16 @@ def token_pieces(tokenizer_file: str, size: int) -> Callable[[Iterator[pa.Record
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known = KNOWN.setdefault(tokenizer_file, {})
+        known, earlier = KNOWN.get(tokenizer_file, ({}, {}))
         for batch in portions(batches):
             out = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = (text or "").encode("utf-8", "surrogatepass").split()
+                if len(known) > CACHED_WORDS:
+                    known, earlier = {}, known
                 new = [w for w in set(words) if w not in known]
-                if len(known) + len(new) > CACHED_WORDS:
-                    known.clear()
-                    new = list(set(words))
+                known.update({w: earlier[w] for w in new if w in earlier})
+                new = [w for w in new if w not in known]
                 for k in range(0, len(new), 1000):
                     part = new[k:k + 1000]
                     plain = [w.decode("utf-8", "replace") for w in part]
@@ -58,6 +60,7 @@ def token_pieces(tokenizer_file: str, size: int) -> Callable[[Iterator[pa.Record
                 ids = b"".join([known[w] for w in words]) + bytes(4)
                 out += [(doc_id, k // size, k, min(size, len(ids) // 4 - k), zlib.crc32(ids[4 * k:4 * (k + size)]))
                         for k in range(0, len(ids) // 4, size)]
+            KNOWN[tokenizer_file] = known, earlier
             yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=PIECE.names, dtype=object), PIECE, preserve_index=False)
     return run
 
@@ -155,7 +158,7 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUE
     end with id 0, so an empty or null text is one piece of one id. Only documents longer than a
     sequence are cut. Repeated rows are packed as often as they occur.
     """
-    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    pieces = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         token_pieces(tokenizer_file, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long")
     return packed(pieces, capacity)
 

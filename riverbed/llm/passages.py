@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
 from riverbed.llm.similar import similar_groups
-from riverbed.llm.texts import mixed, only_members, portions, shingles, word_hashes
+from riverbed.llm.texts import mixed, only_members, portions, shingles, small_batches, word_hashes
 from riverbed.session import materialize
 
 SHINGLE = 5
@@ -96,7 +96,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     fewer than 25 words, null texts and rows without an id hold none. What repeats only inside one
     document, or in repeated rows of one id, is left alone.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
+    docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     cut = materialize(docs.mapInArrow(passage_keys, "doc_id long, start int, passage long, keys array<long>"), "passages")
 
     # Passages of one document overlap and so often share a key; only keys of several documents count.

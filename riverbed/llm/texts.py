@@ -36,6 +36,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(1)).astype(np.int64)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on hands rows to Python a few million bytes at a time.
+
+    Batches are otherwise cut by rows alone, so long texts would fill much of an executor's memory, both
+    outside the JVM's heap and in Python.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE)
+    return df
+
+
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of the batches, in order, with at most a few million bytes of ``text`` at a time.
 
