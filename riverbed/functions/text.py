@@ -28,3 +28,9 @@ def state_code(location: Column | str) -> Column:
     loc = _col(location)
     tail = F.substring_index(loc, ", ", -1)
     return F.when(F.instr(loc, ", ") > 0, F.substring_index(tail, "-", 1))
+
+
+def loose_text(c: Column | str) -> Column:
+    """Text for comparison without regard to letter case and surplus white space; blank text becomes null."""
+    x = F.trim(F.regexp_replace(F.lower(_col(c)), r"[ \t\r\n]+", " "))
+    return F.when(x != "", x)

@@ -128,10 +128,10 @@ def consent_revocations(customers: DataFrame, readings: DataFrame) -> DataFrame:
                  .agg(F.max("shareWithResearchAsOfDate").alias("consented_at")))
     revoked = (latest.join(consented, "email_key")
                .where(F.col("current_consent").isNull() | (F.col("current_consent") <= 0)))
-    held = (accelerometer_trusted(customer_trusted(customers), readings)
-            .withColumn("email_key", email_key("email"))
-            .join(revoked.select("email_key"), "email_key", "left_semi")
-            .groupBy("email_key").agg(F.count(F.lit(1)).alias("trusted_readings")))
+    # Counting per user first leaves one row to join for a customer with very many readings.
+    per_user = readings.groupBy(F.col("user").alias("email")).agg(F.count(F.lit(1)).alias("n"))
+    held = (customer_trusted(customers).join(per_user, "email")
+            .groupBy(email_key("email").alias("email_key")).agg(F.sum("n").alias("trusted_readings")))
     return (revoked.join(held, "email_key", "left")
             .select("email_key", "consented_at", "current_update",
                     F.coalesce("trusted_readings", F.lit(0)).cast("long").alias("trusted_readings")))

@@ -147,7 +147,8 @@ def customer_serial_matches_job(spark: SparkSession, folder: str) -> DataFrame:
 def step_trainer_trusted_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write trainer readings of curated customers' devices and return them."""
     trusted, readings = _trusted_inputs(spark, folder)
-    out = step_trainer_trusted(inputs.step_trainer_landing(spark, folder), customer_curated(trusted, readings))
+    out = step_trainer_trusted(inputs.step_trainer_landing(spark, folder),
+                               customer_curated(trusted, readings, customers_only=True))
     return _write_parquet_zone(spark, "step_trainer_trusted", out)
 
 
@@ -162,7 +163,8 @@ def machine_learning_curated_job(spark: SparkSession, folder: str) -> DataFrame:
 def machine_learning_curated_consented_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the machine-learning zone from trusted trainer readings only."""
     trusted, readings = _trusted_inputs(spark, folder)
-    trainer = step_trainer_trusted(inputs.step_trainer_landing(spark, folder), customer_curated(trusted, readings))
+    trainer = step_trainer_trusted(inputs.step_trainer_landing(spark, folder),
+                                   customer_curated(trusted, readings, customers_only=True))
     out = machine_learning_curated(trainer, accelerometer_trusted(trusted, readings))
     return _write_parquet_zone(spark, "machine_learning_curated_consented", out)
 

@@ -298,3 +298,24 @@ def level_conversion_funnel(log: DataFrame, horizons: tuple[int, ...] = (7, 14,
 def level_conversion_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     return level_conversion_funnel(_log(spark, folder))
 
+
+def listener_retention(log: DataFrame) -> DataFrame:
+    """Per weekly cohort of new listeners: how many play songs in each later week.
+
+    A listener's cohort is the week (starting Monday, UTC) of their earliest play. Each listener is
+    reduced to the set of weeks they played in, which the calendar bounds.
+    """
+    week = F.date_trunc("week", epoch_ms_to_utc_date("ts").cast("timestamp_ntz")).cast("date")
+    per_user = (song_plays(log).where(F.col("userId") != "").select("userId", week.alias("week"))
+                .groupBy("userId").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks")))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = (per_user.select("cohort_week", F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("active")))
+    # One row per cohort and week: the window runs over a small, bounded table.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active"))).over(Window.partitionBy("cohort_week"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort_week", "weeks_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def listener_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return listener_retention(_log(spark, folder))

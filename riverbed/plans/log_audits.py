@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed import inputs
 from riverbed.functions.numbers import round_half_up
+from riverbed.functions.text import loose_text
 from riverbed.functions.time import epoch_ms_to_utc_date
 from riverbed.operators.relational import song_plays
 
@@ -34,7 +35,11 @@ def _catalog_keys(catalog: DataFrame) -> DataFrame:
 
 def matched_plays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Play rows (every row) with ``matched``: some catalog song has the title, artist and whole-second length."""
-    plays = song_plays(log).withColumn("__len", round_half_up("length"))
+    return _matched(song_plays(log), catalog)
+
+
+def _matched(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    plays = plays.withColumn("__len", round_half_up("length"))
     return _flag(plays, _catalog_keys(catalog), [("song", "title"), ("artist", "artist_name"), ("__len", "__dur")],
                  "matched")
 
@@ -47,15 +52,40 @@ def song_match_rate(log: DataFrame, catalog: DataFrame) -> DataFrame:
             .withColumn("match_rate", F.col("matched") / F.col("plays")))
 
 
+def _unmatched(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct (song, artist, length) without a catalog song and their play rows.
+
+    Plays are counted before the joins, so a hit song the catalog lacks is a few rows there.
+    """
+    plays = song_plays(log).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays"))
+    return _matched(plays, catalog).where(~F.col("matched"))
+
+
 def unmatched_plays_report(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Unmatched play rows per (song, artist, reason): no such title, other artist, or length."""
     keys = _catalog_keys(catalog)
-    rows = matched_plays(log, catalog).where(~F.col("matched"))
+    rows = _unmatched(log, catalog)
     rows = _flag(rows, keys, [("song", "title")], "__title")
     rows = _flag(rows, keys, [("song", "title"), ("artist", "artist_name")], "__pair")
     reason = (F.when(~F.col("__title"), F.lit("no_title"))
               .when(~F.col("__pair"), F.lit("other_artist")).otherwise(F.lit("length")))
-    return rows.groupBy("song", "artist", reason.alias("reason")).agg(F.count(F.lit(1)).alias("unmatched_rows"))
+    return rows.groupBy("song", "artist", reason.alias("reason")).agg(F.sum("plays").alias("unmatched_rows"))
+
+
+def play_match_repair(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The most likely catalog song for each distinct (song, artist, length) that matched none.
+
+    Title and artist must agree but for letter case and white space; of several such songs the one
+    closest in length is taken, then the smallest (song_id, artist_id). ``plays`` counts log rows.
+    """
+    songs = catalog.select(loose_text("title").alias("__title"), loose_text("artist_name").alias("__artist"),
+                           "song_id", "artist_id", "duration")
+    plays = _unmatched(log, catalog).withColumns({"__title": loose_text("song"), "__artist": loose_text("artist")})
+    gap = F.abs(F.col("duration") - F.col("length")).alias("length_gap")
+    return (plays.join(songs, ["__title", "__artist"]).groupBy("song", "artist", "length", "plays")
+            .agg(F.min(F.struct(gap, "song_id", "artist_id")).alias("__best"))
+            .select("song", "artist", "length", F.col("__best.song_id").alias("songid"),
+                    F.col("__best.artist_id").alias("artistid"), "__best.length_gap", "plays"))
 
 
 def duplicate_log_lines(log: DataFrame) -> DataFrame:
@@ -95,6 +125,10 @@ def unmatched_plays_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_plays_report(inputs.listen_log(spark, folder), inputs.song_catalog(spark, folder))
 
 
+def play_match_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    return play_match_repair(inputs.listen_log(spark, folder), inputs.song_catalog(spark, folder))
+
+
 def duplicate_log_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_log_lines(inputs.listen_log(spark, folder))
 
