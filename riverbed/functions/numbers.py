@@ -36,7 +36,7 @@ def strict_cast(c: Column | str, to: str | DataType, what: str = "value") -> Col
 
 def text_to_whole(c: Column | str, what: str = "value") -> Column:
     """Parse number text (plain, decimal or exponent form) and round it half up to decimal(18,0)."""
-    return round_half_up(strict_cast(c, "decimal(38,9)", what))
+    return round_half_up(strict_cast(c, "decimal(38,18)", what))
 
 
 def _checked(x: Column, converted: Column, message: str) -> Column:
@@ -44,15 +44,18 @@ def _checked(x: Column, converted: Column, message: str) -> Column:
                   F.raise_error(F.concat(F.lit(message), x.cast("string")))).otherwise(converted)
 
 
+def _whole_number(x: Column, to: str) -> Column:
+    as_double = x.try_cast("double")
+    return F.coalesce(x.try_cast(to), F.when(as_double == F.floor(as_double), as_double.try_cast(to)))
+
+
 def text_to_long(c: Column | str, what: str = "value") -> Column:
     """Parse integer text to bigint; whole-valued float text (1.7E12) is accepted, other text fails."""
     x = _col(c)
-    as_double = x.try_cast("double")
-    whole = F.when(as_double == F.floor(as_double), as_double.cast("long"))
-    return _checked(x, F.coalesce(x.try_cast("long"), whole), f"cannot convert {what} to bigint: ")
+    return _checked(x, _whole_number(x, "long"), f"cannot convert {what} to bigint: ")
 
 
 def text_to_int(c: Column | str, what: str = "value") -> Column:
-    """Parse integer text to int, failing on non-integer text or overflow."""
+    """Parse integer text to int; whole-valued float text (200.0) is accepted, other text and overflow fail."""
     x = _col(c)
-    return _checked(x, x.try_cast("int"), f"cannot convert {what} to int: ")
+    return _checked(x, _whole_number(x, "int"), f"cannot convert {what} to int: ")

@@ -50,6 +50,8 @@ def test_text_conversions(spark):
     assert one(spark, text_to_long(F.col("v")), "1.76E12", "v string") == 1_760_000_000_000
     assert one(spark, text_to_int(F.col("v")), "39", "v string") == 39
     assert one(spark, text_to_whole(F.col("v")), "218.5", "v string") == Decimal(219)
+    assert one(spark, text_to_whole(F.col("v")), "218.4999999999", "v string") == Decimal(218)
+    assert [one(spark, text_to_int(F.col("v")), v, "v string") for v in ("200.0", "2E2")] == [200, 200]
     with pytest.raises(Exception, match="cannot convert"):
         one(spark, text_to_int(F.col("v")), "abc", "v string")
     with pytest.raises(Exception, match="cannot convert"):
