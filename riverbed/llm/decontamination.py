@@ -1,19 +1,18 @@
 """Benchmark items inside training documents, also edited or paraphrased in places.
 
-Word trigrams of the items are the seeds. Each item keeps the seeds that are rarest in the training text,
-so common phrases start no search, while an item that leaked into many documents still has its own.
-Where a document holds seeds of an item, Smith-Waterman alignment of the words around them tells how much
-of the item is there.
+Word trigrams of the items are the seeds. Every document that shares a seed with an item is a candidate,
+however common the seed: an edited copy may have no other left. Where the words around a seed could make up
+enough of the item, Smith-Waterman alignment tells how much of it is there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
@@ -21,8 +20,6 @@ from riverbed.llm.texts import only_members, portions, shingles, small_batches,
 from riverbed.session import materialize
 
 SEED = 3
-#: Seeds kept per item, the rarest ones.
-SEEDS_PER_ITEM = 16
 #: Share of the best possible alignment score from which an item counts as contained.
 CONTAINED = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -67,21 +64,40 @@ def alignment(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
     return best / (MATCH * max(1, len(item))), end
 
 
-def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in map(pa.RecordBatch.to_pandas, portions(batches)):
-        out = []
-        items = {i: h for i, h in zip(batch["item_id"], word_hashes(batch["item_text"]))}
-        for doc_id, item_id, spots, text in zip(batch["doc_id"], batch["item_id"], batch["spots"], word_hashes(batch["text"])):
-            item, best = items[item_id], (0.0, 0)
-            reach, done = len(item) + 8, -1
-            for at in sorted(spots):
-                if at >= done:  # the window of an earlier seed ends before this one
-                    low, done = max(0, at - reach), at + 2 * reach
-                    score, end = alignment(item, text[low:done])
-                    best = max(best, (score, low + end))
-            out.append((doc_id, item_id, *best))
-        found = pd.DataFrame(out, columns=["doc_id", "item_id", "score", "end_word"])
-        yield pa.RecordBatch.from_pandas(found.astype({"doc_id": "int64", "item_id": "int64", "score": "float64", "end_word": "int64"}))
+def windows(spots: Iterable[int], reach: int) -> Iterator[tuple[int, int]]:
+    """The stretches of a text within ``reach`` words of a spot; those that overlap are one."""
+    low, high = 0, None
+    for at in sorted(spots):
+        if high is not None and at - reach > high:
+            yield low, high
+            high = None
+        if high is None:
+            low = max(0, at - reach)
+        high = at + reach
+    if high is not None:
+        yield low, high
+
+
+def align(contained: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How much of its candidate items each text holds, for those of which it holds ``contained`` or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            out = []
+            for doc_id, found, text in zip(batch["doc_id"].to_pylist(), batch["found"], word_hashes(batch["text"].to_pylist())):
+                found = found.as_py()
+                for f, item in zip(found, word_hashes(f["item_text"] for f in found)):
+                    best = (0.0, 0)
+                    # With more inserted words than its own, an item scores less than half.
+                    for low, high in windows(f["spots"], 2 * len(item)):
+                        near = text[low:high]
+                        if np.isin(item, near).mean() >= contained:  # no alignment scores more than this share
+                            score, end = alignment(item, near)
+                            best = max(best, (score, low + end))
+                    if best[0] >= contained:
+                        out.append((doc_id, f["item_id"], *best))
+            found = pd.DataFrame(out, columns=["doc_id", "item_id", "score", "end_word"])
+            yield pa.RecordBatch.from_pandas(found.astype({"doc_id": "int64", "item_id": "int64", "score": "float64", "end_word": "int64"}))
+    return run
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
@@ -101,15 +117,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, contained: float = CONTA
     slots = np.packbits(slots, bitorder="little")
 
     hits = docs.mapInArrow(seed_hits(slots), "doc_id long, seed long, at int")
-    hits = materialize(hits.join(seeds.select("seed").distinct(), "seed", "left_semi"), "decontamination")
-    spread = hits.select("seed", "doc_id").distinct().groupBy("seed").agg(F.count(F.lit(1)).alias("docs"))
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.coalesce("docs", F.lit(0)), "seed"))
-    rare = seeds.join(spread, "seed", "left").withColumn("rank", rank).where(F.col("rank") <= SEEDS_PER_ITEM).select("item_id", "seed")
-    found = materialize(hits.join(rare, "seed").groupBy("doc_id", "item_id").agg(F.collect_set("at").alias("spots")), "decontamination")
+    found = hits.join(seeds, "seed").groupBy("doc_id", "item_id").agg(F.collect_set("at").alias("spots"))
+    # A text travels once, with all its candidate items.
+    found = materialize(found.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_text", "spots")).alias("found")), "decontamination")
     texts = only_members(docs, F.col("doc_id"), found, F.col("doc_id"))
-    aligned = (found.join(items, "item_id").join(texts, "doc_id")
-               .mapInArrow(align, "doc_id long, item_id long, score double, end_word long"))
-    return aligned.where(F.col("score") >= contained).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), F.max_by("end_word", "score").alias("end_word"))
+    aligned = found.join(texts, "doc_id").mapInArrow(align(contained), "doc_id long, item_id long, score double, end_word long")
+    return aligned.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), F.max_by("end_word", "score").alias("end_word"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

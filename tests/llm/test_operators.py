@@ -123,6 +123,15 @@ def test_leaks_are_found_in_edited_copies(spark):
     assert decontamination.without_leaks(table(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_a_leak_with_every_fifth_word_changed_is_found_alone_and_beside_exact_copies(spark):
+    item = prose(38)
+    edited = " ".join("changed" if k % 5 == 2 else w for k, w in enumerate(item.split()))
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    texts = [f"{prose(50)} {edited} {prose(50)}", prose(200)] + [f"{prose(20)} {item} {prose(20)}" for _ in range(5)]
+    for n, leaks in ((2, {0}), (7, {0, 2, 3, 4, 5, 6})):
+        assert {r.doc_id for r in decontamination.contaminated(table(spark, texts[:n]), benchmark).collect()} == leaks
+
+
 def test_repeated_passages_are_reported_in_all_but_the_first_document(spark):
     passage = prose(60)
     texts = list(ODD) + [f"{prose(40)} {passage} {prose(33)}", prose(150), f"{prose(11)} {passage}", f"{passage} {prose(90)}"]
