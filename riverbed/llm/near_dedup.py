@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
@@ -38,18 +38,31 @@ def shingle_sets(size: int, full: bool) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def most_unshared(n: Column, percent: int) -> Column:
+    """How many values of a sketch of ``n`` the sketch of a similar document may lack.
+
+    Fewer than ``SKETCH`` values are the whole set, so this is exact: the partner's set lacks at most
+    ``100 - percent`` hundredths of them, and if it is larger than a sketch, its sketch may have cut off
+    shared ones too, most for the largest possible partner. A full sketch is a sample: five standard
+    deviations are added for its error.
+    """
+    largest = F.floor(F.lit(100) * n / F.lit(percent))
+    least_shared = F.ceil(F.lit(percent) * (n + largest) / F.lit(100 + percent))
+    lacking = F.floor(F.lit(100 - percent) * n / F.lit(100))
+    whole = F.greatest(lacking, n - least_shared + largest - SKETCH)
+    sampled = int((100 - percent) * SKETCH / 100 + 5 * (SKETCH * percent * (100 - percent)) ** 0.5 / 100)
+    return F.when(n < SKETCH, F.when(largest > SKETCH, whole).otherwise(lacking)).otherwise(sampled).cast("int")
+
+
 def rare_value_lists(sketches: DataFrame, percent: int) -> DataFrame:
     """``(key, id, rank)``: each document under the rarest values that it shares with others.
 
-    Of a partner's sketch a document must share all but ``1 - percent / 100`` of its values, plus five
-    standard deviations for the sketch's sampling error. So many values, taken in one global order from
-    rare to common, are sure to hold a shared one.
+    One value more than a partner's sketch may lack, taken in one global order from rare to common, is
+    sure to hold a shared one.
     """
-    miss = 1 - percent / 100
-    slack = 5 * (SKETCH * miss * (1 - miss)) ** 0.5
     values = sketches.select("id", F.size("sketch").alias("n"), F.explode("sketch").alias("key"))
     shared = values.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    room = F.floor(F.lit(miss) * F.col("n") + F.when(F.col("n") < SKETCH, 0).otherwise(slack)).cast("int") + 1
+    room = most_unshared(F.col("n"), percent) + 1
     return (values.join(shared, "key").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "key"))).alias("v"))
             .withColumn("alone", F.col("n") - F.size("v")).where(F.col("alone") < room)
             .select("id", F.col("alone").alias("rank"), F.explode(F.slice("v", F.lit(1), room - F.col("alone"))).alias("v"))

@@ -51,6 +51,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("shingle, percent", [(5, 80), (3, 85)])
+def test_a_text_and_its_beginning_are_linked_at_the_limit(spark, shingle, percent):
+    """Pairs at or just above the limit, with sets below and above the size of a sketch."""
+    texts = []
+    for n in [*range(5, 80, 5), *[74, 75] * 15]:
+        part = -(-n * percent // 100)
+        text = [f"{len(texts)}x{k}" for k in range(n + shingle - 1)]
+        texts += [" ".join(text), " ".join(text[:part + shingle - 1])]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table(spark, texts), shingle, percent).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_one_of_each_group_stays(spark):
     text = prose(50)
     docs = table(spark, [text, text, prose(50), None]).union(spark.createDataFrame([(0, text, "en", "s", 1), (None, text, "en", "s", 1)], DOCS))
