@@ -118,6 +118,14 @@ def test_quality_counts_equal_plain_python(spark):
     assert quality_rules.keep_good(table(spark, [])).count() == 0
 
 
+def test_documents_stay_exactly_if_they_are_judged_good(spark, scratch):
+    passage = prose(12)
+    texts = list(ODD) + [prose(9), prose(10), f"{prose(30)} {passage} {prose(5)} {passage}", f"{prose(200)} {passage} {passage}", "LOUD " * 20]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    judged = {r.doc_id for r in quality_rules.judged_documents(spark, scratch).collect() if r.kept}
+    assert {r.doc_id for r in quality_rules.keep_good(table(spark, texts)).collect()} == judged == {9, 11}
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark):
     copy = f"{prose(10)}\n{prose(12)}"
     texts = [f"Menu of the site\n{prose(30)}\n{prose(20)}" for _ in range(20)] + [copy] * 20 + [None, ""]
