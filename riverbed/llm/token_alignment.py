@@ -13,6 +13,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from riverbed.session import materialize
 #: A space before which a text may be cut: it follows a word and does not end the text.
 CUT = re.compile(r" (?<=\S )(?=.)", re.S)
 #: Words that a Python worker remembers from task to task: of so many met last, and of as many before those.
-CACHED_WORDS = 1 << 16
+CACHED_WORDS = 1 << 17
 LONGEST_CACHED = 64
 #: Linked pairs of ids that scoring takes from memory, at most; rarer ones are looked up by a join.
 FREQUENT = 1 << 18
@@ -59,64 +60,76 @@ class Aligner:
         self.a.encode_special_tokens = True  # what looks like a special token in a text is plain text
         self.b = SentencePieceProcessor(model_file=piece_file)
         value = byte_level_values()
-        self.bytes_a = {i: bytes(map(value.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        self.bytes_a = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            self.bytes_a[i] = bytes(map(value.__getitem__, token))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
-        crossing = re.compile(rb"\S ")
-        self.whole = any(map(crossing.search, [*self.bytes_a.values(), *self.bytes_b]))
+        #: Whether a token of either vocabulary reaches across a cut, so that texts must stay whole.
+        self.whole = any(re.search(r"\S ", t.decode("utf-8", "replace")) for t in [*self.bytes_a, *self.bytes_b])
         self.known: dict[str, tuple | None] = {}
         self.earlier: dict[str, tuple | None] = {}
 
-    def groups(self, text: str) -> list[tuple[list[int], list[int]]] | None:
-        """Ids of both tokenizers for a space and ``text``, in groups that cover the same bytes; None if their bytes differ."""
-        full = f" {text}"
-        raw = full.encode("utf-8", "surrogatepass")
-        first, second = self.a.encode(full, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
-        ids = [first.ids, [p.id for p in second]]
-        tokens = [[self.bytes_a.get(i, b"") for i in ids[0]], [self.bytes_b[i] for i in ids[1]]]
-        if b"".join(tokens[0]) != raw or b"".join(tokens[1]) != raw:
+    def groups(self, text: str, first, second) -> list[tuple[list[int], list[int]]] | None:
+        """Ids of both tokenizers for a space and ``text``, in groups that cover the same bytes; None if their bytes differ.
+
+        ``first`` and ``second`` are what the tokenizers made of it.
+        """
+        raw = f" {text}".encode("utf-8", "surrogatepass")
+        pieces = [(p.id, p.begin + 1, p.end + 1) for p in second.pieces]
+        a, b = first.ids, [p[0] for p in pieces]
+        tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        if b"".join(tokens_a) != raw or b"".join(tokens_b) != raw:
             return None
-        spans = first.offsets
-        if len(raw) != len(full):
-            at = np.concatenate([[0], np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in full])]).tolist()
-            spans = [(at[x], at[y]) for x, y in spans]
-        ends = [token_ends(spans, tokens[0]), token_ends([(p.begin + 1, p.end + 1) for p in second], tokens[1])]
-        out, x, y = [], 0, 0
-        cuts = set(ends[0]) & set(ends[1])
-        for cut in sorted(cuts):
-            low_x, low_y = x, y
-            while x < len(ends[0]) and ends[0][x] <= cut:
-                x += 1
-            while y < len(ends[1]) and ends[1][y] <= cut:
+        if text.isascii():
+            ends_a, ends_b = [end for _, end in first.offsets], [p[2] for p in pieces]
+        else:
+            at = [0, *accumulate([len(c.encode("utf-8", "surrogatepass")) for c in text], initial=1)]
+            ends_a = token_ends([(at[x], at[y]) for x, y in first.offsets], tokens_a)
+            ends_b = token_ends([p[1:] for p in pieces], tokens_b)
+        out, low_a, low_b, y = [], 0, 0, 0
+        for x, end in enumerate(ends_a):
+            while ends_b[y] < end:
                 y += 1
-            out.append((ids[0][low_x:x], ids[1][low_y:y]))
+            if ends_b[y] == end:
+                out.append((a[low_a:x + 1], b[low_b:y + 1]))
+                low_a, low_b = x + 1, y + 1
         return out
 
-    def word(self, word: str) -> tuple[bytes, bytes, str] | None:
-        """Counts of tokens and groups, linked pairs, and groups as text."""
-        if word in self.known:
-            return self.known[word]
-        if word in self.earlier:
-            found = self.earlier[word]
-        else:
-            groups = self.groups(word)
-            found = None if groups is None else (
-                array("q", [sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups)]).tobytes(),
-                array("q", [i * len(self.bytes_b) + j for a, b in groups for i in a for j in b]).tobytes(),
-                ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
-        if len(word) <= LONGEST_CACHED:
-            if len(self.known) >= CACHED_WORDS:
-                self.known, self.earlier = {}, self.known
-            self.known[word] = found
-        return found
-
-    def text(self, text: str | None) -> tuple[np.ndarray, np.ndarray, str]:
-        """The same for a whole text, all empty if it holds bytes that a tokenizer does not give back."""
-        found = [self.word(w) for w in ([text] if self.whole else CUT.split(text))] if text else []
-        if not found or None in found:
-            return np.zeros(3, np.int64), np.empty(0, np.int64), ""
-        counts, pairs, groups = zip(*found)
-        return np.frombuffer(b"".join(counts), np.int64).reshape(-1, 3).sum(0), np.frombuffer(b"".join(pairs), np.int64), ";".join(groups)
+    def learn(self, words: set[str]) -> None:
+        """Align the words that are not known yet: counts of tokens and groups, linked pairs, and groups as text."""
+        if len(self.known) >= CACHED_WORDS:
+            self.known, self.earlier = {}, self.known
+        words = words - self.known.keys()
+        self.known.update({w: self.earlier[w] for w in words & self.earlier.keys()})
+        new = list(words - self.known.keys())
+        for k in range(0, len(new), 1000):
+            part = new[k:k + 1000]
+            for word, first, second in zip(part, self.a.encode_batch([f" {w}" for w in part], add_special_tokens=False),
+                                           self.b.encode(part, return_type="proto", num_threads=1)):
+                groups = self.groups(word, first, second)
+                self.known[word] = None if groups is None else (
+                    array("q", [len(first.ids), len(second.pieces), len(groups)]).tobytes(),
+                    array("q", [i * len(self.bytes_b) + j for a, b in groups for i in a for j in b]).tobytes(),
+                    ";".join([f"{a[0] if len(a) == 1 else ','.join(map(str, a))}|{b[0] if len(b) == 1 else ','.join(map(str, b))}" for a, b in groups]))
+
+    def texts(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, str]]:
+        """The same for whole texts; all empty for one that holds bytes that a tokenizer does not give back."""
+        split = [([t] if self.whole else CUT.split(t)) if t else [] for t in texts]
+        distinct = set().union(*split)
+        self.learn(distinct)
+        out = []
+        for words in split:
+            found = [self.known[w] for w in words]
+            if not found or None in found:
+                out.append((np.zeros(3, np.int64), np.empty(0, np.int64), ""))
+            else:
+                counts, pairs, groups = zip(*found)
+                out.append((np.frombuffer(b"".join(counts), np.int64).reshape(-1, 3).sum(0), np.frombuffer(b"".join(pairs), np.int64), ";".join(groups)))
+        for word in distinct:
+            if len(word) > LONGEST_CACHED:
+                del self.known[word]
+        return out
 
 
 ALIGNERS: dict[tuple[str, str], Aligner] = {}
@@ -128,7 +141,7 @@ def align(byte_level_file: str, piece_file: str):
         files = byte_level_file, piece_file
         aligner = ALIGNERS[files] = ALIGNERS.get(files) or Aligner(*files)
         for batch in portions(batches):
-            found = [aligner.text(t) for t in batch["text"].to_pylist()]
+            found = aligner.texts(batch["text"].to_pylist())
             counts = np.array([c for c, _, _ in found], np.int64).reshape(-1, 3)
             links = [np.unique(p, return_counts=True) for _, p, _ in found]
             yield pa.RecordBatch.from_arrays(
