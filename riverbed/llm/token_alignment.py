@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from riverbed.session import materialize
 #: A space before which a text may be cut: it follows a word and does not end the text.
 CUT = re.compile(r" (?<=\S )(?=.)", re.S)
 #: Words that a Python worker remembers from task to task: of so many met last, and of as many before those.
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 18
 LONGEST_CACHED = 64
 #: Linked pairs of ids that scoring takes from memory, at most; rarer ones are looked up by a join.
 FREQUENT = 1 << 18
@@ -40,14 +39,14 @@ def byte_level_values() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def token_ends(spans: Sequence[tuple[int, int]], tokens: Sequence[bytes]) -> list[int]:
-    """Where each token ends, in bytes. ``spans`` cover whole characters; a token that ends inside one is measured."""
-    ends, before = [], 0
-    for k, (start, end) in enumerate(spans):
-        within = start == end or (k + 1 < len(spans) and spans[k + 1][0] < end)
-        before = before + len(tokens[k]) if within else end
-        ends.append(before)
-    return ends
+def token_ends(ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where tokens end, in bytes, given where their spans of whole characters end and how many bytes they stand for.
+
+    If several tokens lie within one character, some spans end where their neighbour's does. Those tokens end
+    where the bytes of all tokens so far do.
+    """
+    alike = np.diff(ends, prepend=0, append=ends[-1] + 1) == 0
+    return np.where(alike[1:] | alike[:-1], np.cumsum(lengths), ends)
 
 
 class Aligner:
@@ -65,37 +64,15 @@ class Aligner:
             self.bytes_a[i] = bytes(map(value.__getitem__, token))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.length_a, self.length_b = np.array([*map(len, self.bytes_a)]), np.array([*map(len, self.bytes_b)])
+        #: Ids as text, followed by what separates them from the next one: within a side of a group, and after it.
+        self.names_a, self.names_b = (np.array([[f"{i},", f"{i}{end}"] for i in range(len(known))], dtype=object)
+                                      for known, end in [(self.bytes_a, "|"), (self.bytes_b, ";")])
         #: Whether a token of either vocabulary reaches across a cut, so that texts must stay whole.
         self.whole = any(re.search(r"\S ", t.decode("utf-8", "replace")) for t in [*self.bytes_a, *self.bytes_b])
         self.known: dict[str, tuple | None] = {}
         self.earlier: dict[str, tuple | None] = {}
 
-    def groups(self, text: str, first, second) -> list[tuple[list[int], list[int]]] | None:
-        """Ids of both tokenizers for a space and ``text``, in groups that cover the same bytes; None if their bytes differ.
-
-        ``first`` and ``second`` are what the tokenizers made of it.
-        """
-        raw = f" {text}".encode("utf-8", "surrogatepass")
-        pieces = [(p.id, p.begin + 1, p.end + 1) for p in second.pieces]
-        a, b = first.ids, [p[0] for p in pieces]
-        tokens_a, tokens_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(tokens_a) != raw or b"".join(tokens_b) != raw:
-            return None
-        if text.isascii():
-            ends_a, ends_b = [end for _, end in first.offsets], [p[2] for p in pieces]
-        else:
-            at = [0, *accumulate([len(c.encode("utf-8", "surrogatepass")) for c in text], initial=1)]
-            ends_a = token_ends([(at[x], at[y]) for x, y in first.offsets], tokens_a)
-            ends_b = token_ends([p[1:] for p in pieces], tokens_b)
-        out, low_a, low_b, y = [], 0, 0, 0
-        for x, end in enumerate(ends_a):
-            while ends_b[y] < end:
-                y += 1
-            if ends_b[y] == end:
-                out.append((a[low_a:x + 1], b[low_b:y + 1]))
-                low_a, low_b = x + 1, y + 1
-        return out
-
     def learn(self, words: set[str]) -> None:
         """Align the words that are not known yet: counts of tokens and groups, linked pairs, and groups as text."""
         if len(self.known) >= CACHED_WORDS:
@@ -103,15 +80,46 @@ class Aligner:
         words = words - self.known.keys()
         self.known.update({w: self.earlier[w] for w in words & self.earlier.keys()})
         new = list(words - self.known.keys())
-        for k in range(0, len(new), 1000):
-            part = new[k:k + 1000]
-            for word, first, second in zip(part, self.a.encode_batch([f" {w}" for w in part], add_special_tokens=False),
-                                           self.b.encode(part, return_type="proto", num_threads=1)):
-                groups = self.groups(word, first, second)
-                self.known[word] = None if groups is None else (
-                    array("q", [len(first.ids), len(second.pieces), len(groups)]).tobytes(),
-                    array("q", [i * len(self.bytes_b) + j for a, b in groups for i in a for j in b]).tobytes(),
-                    ";".join([f"{a[0] if len(a) == 1 else ','.join(map(str, a))}|{b[0] if len(b) == 1 else ','.join(map(str, b))}" for a, b in groups]))
+        for k in range(0, len(new), 5000):
+            part = new[k:k + 5000]
+            first = self.a.encode_batch([f" {w}" for w in part], add_special_tokens=False)
+            second = [[(p.id, p.end) for p in x.pieces] for x in self.b.encode(part, return_type="proto", num_threads=1)]
+            raw = [f" {w}".encode("utf-8", "surrogatepass") for w in part]
+            exact = [b"".join([self.bytes_a[i] for i in x.ids]) == r == b"".join([self.bytes_b[p[0]] for p in y]) for x, y, r in zip(first, second, raw)]
+            self.known.update(dict.fromkeys(part))
+            kept = list(compress(part, exact))
+            if kept:
+                self.known.update(zip(kept, self.entries(list(compress(first, exact)), list(compress(second, exact)), list(compress(raw, exact)))))
+
+    def entries(self, first: list, second: list, raw: list[bytes]) -> Iterator[tuple[bytes, bytes, str]]:
+        """What is known of each word, from its tokens and bytes. All words are treated as one text."""
+        text = np.frombuffer(b"".join(raw), np.uint8)
+        characters = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))  # where each one starts
+        sizes = np.array([*map(len, raw)])
+        start = np.cumsum(sizes) - sizes
+        n_a, n_b = np.array([len(x.ids) for x in first]), np.array([*map(len, second)])
+        a = np.array([*chain.from_iterable(x.ids for x in first)])
+        ends = np.array([end for x in first for _, end in x.offsets])
+        ends_a = token_ends(characters[ends + np.repeat(np.searchsorted(characters, start), n_a)], self.length_a[a])
+        b, ends = np.array([*chain.from_iterable(second)]).T
+        ends_b = token_ends(ends + np.repeat(start + 1, n_b), self.length_b[b])  # the second tokenizer adds the space itself
+
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        held = np.bincount(group_b, minlength=len(cuts))
+        links = held[group_a]
+        upto = np.cumsum(links)
+        partner = np.arange(upto[-1]) + np.repeat((np.cumsum(held) - held)[group_a] - upto + links, links)
+        pairs = (np.repeat(a, links) * len(self.bytes_b) + b[partner]).astype(np.int64).tobytes()
+        last = lambda group: np.append(group[1:] != group[:-1], True).astype(int)
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        names = np.concatenate([self.names_a[a, last(group_a)], self.names_b[b, last(group_b)]])[order].tolist()
+
+        counts = np.stack([n_a, n_b, np.diff(np.searchsorted(cuts, start + sizes, "right"), prepend=0)], axis=1).astype(np.int64).tobytes()
+        from_pair = from_name = 0
+        for k, (to_pair, to_name) in enumerate(zip((8 * upto[np.cumsum(n_a) - 1]).tolist(), np.cumsum(n_a + n_b).tolist())):
+            yield counts[24 * k:24 * k + 24], pairs[from_pair:to_pair], "".join(names[from_name:to_name])
+            from_pair, from_name = to_pair, to_name
 
     def texts(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, str]]:
         """The same for whole texts; all empty for one that holds bytes that a tokenizer does not give back."""
@@ -125,7 +133,7 @@ class Aligner:
                 out.append((np.zeros(3, np.int64), np.empty(0, np.int64), ""))
             else:
                 counts, pairs, groups = zip(*found)
-                out.append((np.frombuffer(b"".join(counts), np.int64).reshape(-1, 3).sum(0), np.frombuffer(b"".join(pairs), np.int64), ";".join(groups)))
+                out.append((np.frombuffer(b"".join(counts), np.int64).reshape(-1, 3).sum(0), np.frombuffer(b"".join(pairs), np.int64), "".join(groups)[:-1]))
         for word in distinct:
             if len(word) > LONGEST_CACHED:
                 del self.known[word]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -77,6 +78,6 @@ def test_empty_table(spark, files):
 
 
 def test_ends_inside_a_character_come_from_the_bytes():
-    char = "龘".encode()
-    assert token_alignment.token_ends([(0, 3), (0, 3), (3, 4)], [char[:2], char[2:], b"x"]) == [2, 3, 4]
-    assert token_alignment.token_ends([(1, 1), (1, 1), (1, 4)], [b" ", char[:1], char[1:]]) == [1, 2, 4]
+    """One character of three bytes in two tokens, whose spans both cover it or are empty but for the last, then a single byte."""
+    for ends in ([3, 3, 4], [0, 3, 4]):
+        assert token_alignment.token_ends(np.array(ends), np.array([2, 1, 1])).tolist() == [2, 3, 4]
