@@ -17,7 +17,8 @@ import sys
 MODULES = ["riverbed.plans.warehouse", "riverbed.plans.landing", "riverbed.plans.lake", "riverbed.plans.customers",
            "riverbed.plans.sensors", "riverbed.plans.keyed", "riverbed.plans.listening",
            "riverbed.plans.log_audits", "riverbed.plans.estimates", "riverbed.plans.graphs",
-           "riverbed.plans.models", "riverbed.streaming.jobs"]
+           "riverbed.plans.models", "riverbed.plans.concurrency", "riverbed.plans.ingest", "riverbed.plans.backfill",
+           "riverbed.plans.mart", "riverbed.plans.erasure", "riverbed.plans.training", "riverbed.streaming.jobs"]
 
 
 def jobs() -> dict:

@@ -104,7 +104,7 @@ TABLE_LAYOUT = {
 
 def keyed_store(spark: SparkSession, group: str = "keyed") -> TableStore:
     """Keyed tables of one job as named tables; each load publishes a new version."""
-    return TableStore(spark, job_dir(spark, group), database=group)
+    return TableStore(spark, job_dir(spark, group))
 
 
 def write_keyed_table(spark: SparkSession, name: str, df: DataFrame, group: str = "keyed") -> DataFrame:

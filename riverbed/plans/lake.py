@@ -97,7 +97,7 @@ def consent_filter(customers: DataFrame, keep: Callable[[object], bool] = resear
 
 def zone_store(spark: SparkSession) -> TableStore:
     """The lake's zones as named tables. A rerun publishes a new version of a zone in place of the old."""
-    return TableStore(spark, job_dir(spark, "lake"), database="lake")
+    return TableStore(spark, job_dir(spark, "lake"))
 
 
 def _write_parquet_zone(spark: SparkSession, zone: str, df: DataFrame) -> DataFrame:

@@ -27,6 +27,19 @@ def text_lines(spark: SparkSession, *paths: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
 
 
+def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Physical lines of the files under a landing folder, as ``(path, landed_at, line)``.
+
+    ``path`` is ``landing/`` and the place within the folder, whatever the folder is called; ``landed_at`` is
+    when the file was last changed.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    root = folder.rstrip("/") + "/"
+    within = F.substr("file_path", F.instr("file_path", root) + len(root))
+    return lines.select(F.concat(F.lit("landing/"), within).alias("path"),
+                        F.col("file_modification_time").alias("landed_at"), F.col("value").alias("line"))
+
+
 def scan_json_any_case(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """A typed table over JSON-lines files whose keys match the column names in any letter case.
 

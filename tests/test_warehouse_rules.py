@@ -64,7 +64,7 @@ def test_conform_rejects_nulls_and_optionally_long_text(spark):
 
 
 def test_replace_twice_and_append_twice(spark, scratch):
-    store = TableStore(spark, scratch, database="t_loads")
+    store = TableStore(spark, scratch)
     df = spark.createDataFrame([(1, "a", "b", "F", "free")], schemas.USERS)
     store.replace("users", df, schemas.USERS)
     store.replace("users", df, schemas.USERS)
@@ -74,7 +74,7 @@ def test_replace_twice_and_append_twice(spark, scratch):
 
 
 def test_failed_replace_keeps_old_contents(spark, scratch):
-    store = TableStore(spark, scratch, database="t_keep")
+    store = TableStore(spark, scratch)
     good = spark.createDataFrame([(1, "a", "b", "F", "free")], schemas.USERS)
     store.replace("users", good, schemas.USERS)
     bad = spark.createDataFrame([(None, "a", "b", "F", "free")], schemas.USERS)
