@@ -196,3 +196,32 @@ def test_article_text_without_template(spark):
     got = {r.page_id: r.text for r in html_text.main_text(pages).collect()}
     assert got[3].startswith("Head 3 & more\nSome bold text 3") and "same" not in got[3] and "nice" not in got[3]
     assert got[12] == "" and got[13] == "plain <p"
+
+
+STORY = "<h2>Ingredients</h2><p>First part number %d of the story.</p><ul><li>yes</li><li>item %d</li></ul><p>Last part %d.</p>"
+STORY_TEXT = "Ingredients\nFirst part number %d of the story.\nyes\nitem %d\nLast part %d."
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "post comments-open", "article-content share-enabled", "sidebar"])
+def test_wrappers_with_misleading_names_keep_their_article(name):
+    page = f"<body><nav>menu</nav><div class='{name}'><h1>Title</h1>{STORY % (1, 1, 1)}<div class='site-footer'>foot</div><div id=comments-list>so nice</div></div></body>"
+    assert html_text.article_text(page, set()) == "Title\n" + STORY_TEXT % (1, 1, 1)
+
+
+def test_a_teaser_does_not_replace_the_story():
+    page = f"<body><div class=story>{STORY % (1, 1, 1) * 3}</div><article>Read this too</article></body>"
+    assert STORY_TEXT % (1, 1, 1) in html_text.article_text(page, set())
+    assert html_text.article_text("<body><nav>menu</nav><div class=cookies>We use cookies</div></body>", set()) == ""
+
+
+@pytest.mark.parametrize("marked", ["article", "div class=text"])
+def test_repeated_headings_and_cells_stay_on_hosts_of_any_size(spark, marked):
+    """An unnamed notice goes; subheadings and list items that all articles share stay."""
+    page = f"<body><div class=x><p>Always the same notice</p></div><{marked}>{STORY}</{marked.split()[0]}></body>"
+    rows = [(i, f"http://{host}.example/{i}", page % (i, i, i)) for host, n in [("small", 40), ("large", 1000)] for i in range(n)]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 1040 and all(r["text"] == STORY_TEXT % ((r["page_id"],) * 3) for r in got)
+
+
+def test_no_pages(spark):
+    assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
