@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
 from riverbed.llm.similar import similar_groups
-from riverbed.llm.texts import only_members, portions, shingles, small_batches, without_members, word_hashes
+from riverbed.llm.texts import columns_of, only_members, portions, shingles, small_batches, without_members, word_hashes
 from riverbed.session import materialize
 
 SKETCH = 64
@@ -120,4 +120,4 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     gone = materialize(found.where(~F.col("kept")).select("doc_id").distinct(), "near_dedup")
     rest = without_members(docs, "doc_id", gone.union(repeated).distinct())
     first = only_members(docs, F.col("doc_id"), repeated, F.col("doc_id")).join(repeated.join(gone, "doc_id", "left_anti"), "doc_id", "left_semi")
-    return rest.union(first.select(docs.columns).dropDuplicates(["doc_id"]))
+    return rest.union(first.select(columns_of(docs)).dropDuplicates(["doc_id"]))

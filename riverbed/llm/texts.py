@@ -92,6 +92,11 @@ def shingles(h: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, also those whose names hold dots or quotes."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+
+
 def flagged(df: DataFrame, key: Column, members: DataFrame, member_key: Column) -> DataFrame:
     """``df`` with ``__maybe``: false only if ``key`` is surely not among the ``member_key`` values.
 
@@ -123,4 +128,4 @@ def without_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """
     marked = flagged(df, F.col(key), members, F.col(key))
     rest = marked.where("__maybe").join(members.select(key), key, "left_anti")
-    return marked.where("not __maybe").select(df.columns).union(rest.select(df.columns))
+    return marked.where("not __maybe").select(columns_of(df)).union(rest.select(columns_of(df)))

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.llm import (chat, class_lm, decontamination, html_text, line_dedup, near_dedup, packing, passages,
                           quality_rules, toxicity)
@@ -225,3 +226,39 @@ def test_repeated_headings_and_cells_stay_on_hosts_of_any_size(spark, marked):
 
 def test_no_pages(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def boilerplate_by_hand(texts, ratio=0.01, least=5):
+    """Lines to cut from the pages of one site, by the same rule in plain Python."""
+    pages = {t for t in texts if t}
+    split = {p: {x.strip(" ") for x in p.split("\n")} - {""} for p in pages}
+    enough = lambda n: n >= least and n > ratio * len(pages)
+    words = lambda x: (" ".join(x.split(" ")[:3]), " ".join(x.split(" ")[-3:]))
+    frequent = {x for own in split.values() for x in own if enough(sum(x in other for other in split.values()))}
+    heads, tails = {words(x)[0] for x in frequent}, {words(x)[1] for x in frequent}
+    rest = {p: frozenset(x for x in own if x not in frequent and words(x)[0] not in heads and words(x)[1] not in tails) for p, own in split.items()}
+    return {x for x in frequent if enough(len({rest[p] for p in pages if x in split[p]}))}
+
+
+def test_lines_above_the_ratio_go_from_every_page(spark):
+    """Short pages under a long menu, a text with exact and edited copies, and ordinary pages, against plain Python."""
+    menu = [f"menu entry {k}" for k in range(10)]
+    story = [prose(12) for _ in range(8)]
+    copies = []
+    for k in range(30):
+        lines = [x.split() for x in story]
+        for _ in range(2):
+            lines[random.randrange(8)][random.randrange(3, 9)] = f"edit{k}"
+        copies.append("\n".join(" ".join(x) for x in lines))
+    texts = ["\n".join([*menu, prose(4)]) for _ in range(40)] + ["\n".join(story)] * 20 + copies + [prose(20) + "\n \n" + menu[0] for _ in range(100)] + ["", None]
+    gone = boilerplate_by_hand(texts)
+    assert gone == set(menu)
+    docs = spark.createDataFrame([(i, t, "s", i, "kept") for i, t in enumerate(texts)], "doc_id long, text string, source string, removed_lines int, `meta.url` string")
+    expected = {i: t and "\n".join(x for x in t.split("\n") if x.strip(" ") not in gone) for i, t in enumerate(texts)}
+    got = line_dedup.without_boilerplate(docs).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected
+    assert all(r["removed_lines"] == (10 if r["doc_id"] < 40 else r["doc_id"] in range(90, 190)) for r in got)
+    kept = line_dedup.cut_boilerplate(docs.withColumn("n_chars", F.lit(0).cast("long"))).collect()
+    assert all(r["removed_lines"] == r["doc_id"] and r["meta.url"] == "kept" and r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in kept)
+    assert near_dedup.keep_one_of_each_group(docs).columns == docs.columns
+    assert line_dedup.without_boilerplate(docs.limit(0)).count() == 0
