@@ -262,3 +262,41 @@ def test_lines_above_the_ratio_go_from_every_page(spark):
     assert all(r["removed_lines"] == r["doc_id"] and r["meta.url"] == "kept" and r["n_chars"] == (None if r["text"] is None else len(r["text"])) for r in kept)
     assert near_dedup.keep_one_of_each_group(docs).columns == docs.columns
     assert line_dedup.without_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_edited_copies_are_found_as_by_aligning_everything(spark):
+    """Words changed, inserted and deleted at several rates, against the alignment of every document with every item."""
+    rng = random.Random(11)
+    items = [prose(rng.randint(9, 50)) for _ in range(25)]
+    texts = []
+    for item in items:
+        for rate in (0, 0.1, 0.2, 0.33, 0.5):
+            for edit in ("change", "insert", "delete"):
+                out = []
+                for w in item.split():
+                    hit = rng.random() < rate
+                    out += [w] if not hit else {"change": ["new%d" % rng.randrange(99)], "insert": ["more", w], "delete": []}[edit]
+                texts.append(f"{prose(20)} {' '.join(out)} {prose(20)}")
+    third = " ".join("new" if k % 3 == 2 else w for k, w in enumerate(items[0].split()))
+    texts.append(f"{prose(30)} {third} {prose(30)}")
+    hashed = lambda some: list(decontamination.word_hashes(some))
+    expected = {(d, i) for i, item in enumerate(hashed(items)) for d, text in enumerate(hashed(texts))
+                if decontamination.alignment(item, text)[0] >= decontamination.enough(len(item), 0.5)}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(table(spark, texts), benchmark).collect()}
+    assert len(expected) > 250 and got <= expected and len(got) >= 0.97 * len(expected)
+
+
+def test_a_shared_phrase_is_no_leak(spark, monkeypatch):
+    """Documents that share a phrase with items are not fetched; short items must be there word for word."""
+    phrase = "one of the most"
+    items = [f"{prose(12)} {phrase} {prose(12)}" for _ in range(100)] + ["what is the capital of france", "Paris", "yes it is"]
+    texts = [f"{prose(30)} {phrase} {prose(30)}" for _ in range(100)] + [
+        "A travel book says what is the capital of a country", "They asked what is the capital of France today", "Paris", "yes it is"]
+    texts = [t.replace("w", "v") if k < 100 else t for k, t in enumerate(texts)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    seen = []
+    monkeypatch.setattr(decontamination, "only_members", lambda docs, key, found, k: seen.append(found.count()) or docs)
+    got = decontamination.contaminated(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(101, 100)} and seen[0] <= 5
+    assert decontamination.contaminated(table(spark, []), benchmark.limit(0)).count() == 0
