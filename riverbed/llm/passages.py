@@ -100,10 +100,11 @@ def repeated_passages(docs: DataFrame, percent: int = 80) -> DataFrame:
     cut = materialize(docs.mapInArrow(passage_keys, "doc_id long, start int, passage long, keys array<long>"), "passages")
 
     # Passages of one document overlap and so often share a key; only keys of several documents count.
-    keyed = cut.select(F.hash("doc_id").alias("doc"), "passage", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a != b").select("key")
+    keyed = cut.select("doc_id", "passage", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("key")
     shared = materialize(shared, "passages")
-    near = only_members(keyed, F.col("key"), shared, F.col("key")).join(shared, "key").select("key", "passage").distinct()
+    # A passage of many documents is one row before keys are joined.
+    near = only_members(keyed.select("key", "passage"), F.col("key"), shared, F.col("key")).distinct().join(shared, "key")
     near = materialize(near, "passages")
     several = near.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     lists = materialize(near.join(several, "key").select("key", F.col("passage").alias("id"), F.lit(0).alias("rank")), "passages")

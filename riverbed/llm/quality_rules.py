@@ -97,8 +97,8 @@ def style_rules(text: Column) -> dict[str, Column]:
 
 def ordered_rules(docs: DataFrame, rules: dict[str, Column]) -> list[str]:
     """Rule names by rejections per second on a sample of ``docs``, best first."""
-    sample = docs.limit(SAMPLE_ROWS).cache()
-    rows = sample.count()
+    taken = docs.select("text").take(SAMPLE_ROWS)
+    sample, rows = docs.sparkSession.createDataFrame(taken, "text string"), len(taken)
 
     def seconds(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -110,7 +110,6 @@ def ordered_rules(docs: DataFrame, rules: dict[str, Column]) -> list[str]:
     for name, condition in rules.items():
         took, hits = seconds(condition)
         worth[name] = (hits + 1) / (rows + 2) / max(took - idle, 1e-3)
-    sample.unpersist()
     return sorted(rules, key=lambda r: (-worth[r], r))
 
 

@@ -57,24 +57,26 @@ def count_documents_with(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 
 def segments(scores: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(first, last, score)`` of a sequence that is given by its positive
-    scores and their positions; every position between them scores ``-COST``. Linear in their number.
+    scores and their positions; every position between them scores ``-COST``. Linear in their number, since
+    each segment knows the last one before it with a lower sum before, and no search passes it twice.
     """
-    found: list[list[float]] = []  # first, last, sum before, sum up to the end
+    found: list[list[float]] = []  # first, last, sum before, sum up to the end, last segment with a lower sum before
     total, at = 0.0, -1
     for position, score in scores:
         total -= COST * (position - at - 1)
-        new = [position, position, total, total + score]
+        new = [position, position, total, total + score, -1]
         total, at = new[3], position
-        while found:
-            j = len(found) - 1
+        j = len(found) - 1
+        while True:
             while j >= 0 and found[j][2] >= new[2]:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= new[3]:
                 break
-            new = [found[j][0], new[1], found[j][2], new[3]]
-            del found[j:]
+            new, j, gone = [found[j][0], new[1], found[j][2], new[3], -1], found[j][4], j
+            del found[gone:]
+        new[4] = j
         found.append(new)
-    return [(int(a), int(b), high - low) for a, b, low, high in found]
+    return [(int(a), int(b), high - low) for a, b, low, high, _ in found]
 
 
 def evidence(text: str | None, weights: dict[str, float]) -> tuple[float, list[tuple[int, int, float]]]:

@@ -300,3 +300,24 @@ def test_a_shared_phrase_is_no_leak(spark, monkeypatch):
     got = decontamination.contaminated(table(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(101, 100)} and seen[0] <= 5
     assert decontamination.contaminated(table(spark, []), benchmark.limit(0)).count() == 0
+
+
+def test_segments_equal_the_definition_and_take_linear_time():
+    """Every maximal segment outscores all its parts and lies in no longer segment that does."""
+    rng = random.Random(8)
+
+    def by_hand(x, shift=0):
+        """The best segment (shortest, then first), then the same on both sides of it."""
+        best = max(((sum(x[a:b]), a - b, -a) for a in range(len(x)) for b in range(a + 1, len(x) + 1)), default=(0, 0, 0))
+        if best[0] <= 0:
+            return []
+        a = -best[2]
+        b = a - best[1]
+        return by_hand(x[:a], shift) + [(shift + a, shift + b - 1)] + by_hand(x[b:], shift + b)
+
+    for _ in range(60):
+        x = [rng.choice([-toxicity.COST] * 3 + [0.07 + 0.001 * rng.random(), 0.02 + 0.001 * rng.random()]) for _ in range(30)]
+        got = toxicity.segments([(k, v) for k, v in enumerate(x) if v > 0])
+        assert [(a, b) for a, b, _ in got] == by_hand(x)
+    steps = [(3 * k, 0.1 - 1e-7 * k) for k in range(200_000)]
+    assert len(toxicity.segments(steps)) >= 1
