@@ -1,16 +1,17 @@
 """A class-based bigram language model after Brown et al., trained by exchange clustering.
 
-``P(text) = product of P(class | previous class) * P(word | class)``. Frequent words are clustered one by
-one; rarer words that end alike are clustered as one bundle, so every word of an unbounded vocabulary has
-a class. The clustering sees only how often units follow each other, a matrix of bounded size summed over
-the whole training text. Word counts stay in a table: scoring takes the most frequent words from a
+``P(text) = product of P(class | previous class) * P(word | class)``. The most frequent words trade places between
+classes one by one, until no exchange makes the training text likelier; rarer words that end alike take part as
+one bundle. Then every other frequent word leaves its bundle for the class that gains most by it, judged by the
+classes that stand before and after it in the whole training text. Only words too rare to judge keep
+the class of their ending. Word counts stay in a table: scoring takes the most frequent words from a
 dictionary of bounded size and joins the others.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +24,13 @@ from riverbed.llm.texts import words
 from riverbed.session import materialize
 
 CLASSES = 64
-#: Units that are clustered: so many single words, and bundles of all other words by their ending.
+#: Units that trade places: so many single words, and bundles of all other words by their ending.
 SINGLE_WORDS, BUNDLES = 768, 256
 UNITS = 1 + SINGLE_WORDS + BUNDLES
 #: Words whose counts each task keeps in memory; rarer ones are looked up by a join.
 FREQUENT = 1 << 18
+#: Words seen less often keep the class of their ending.
+LEAST_SEEN = 5
 #: Weight of an unseen event, for words; for class transitions the class frequencies weigh as much as TRANSITION events.
 WORD, TRANSITION = 0.1, 10.0
 SWEEPS = 12
@@ -52,30 +55,77 @@ def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 class Units:
-    """Unit numbers of words: 0 is the end of a text, then the single words, then the bundles."""
+    """Numbers of words: 0 is the end of a text, then the single words, the bundles, and other frequent words."""
 
-    def __init__(self, single: list[bytes]):
-        self.known = {w: k + 1 for k, w in enumerate(single)}
+    def __init__(self, frequent: list[bytes]):
+        self.known = {w: k + 1 if k < SINGLE_WORDS else UNITS + k - SINGLE_WORDS for k, w in enumerate(frequent)}
+        #: The single word or bundle that stands for each number while units trade places.
+        self.coarse = np.array([*range(UNITS), *map(self.bundle, frequent[SINGLE_WORDS:])])
+
+    @staticmethod
+    def bundle(word: bytes) -> int:
+        return 1 + SINGLE_WORDS + int.from_bytes(word[-3:], "big") % 65521 % BUNDLES
 
     def of(self, word: bytes) -> int:
-        return self.known.get(word) or 1 + SINGLE_WORDS + int.from_bytes(word[-3:], "big") % 65521 % BUNDLES
+        return self.known.get(word) or self.bundle(word)
+
+    def paths(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The numbers of all words of the texts, with the end of a text before, between and after them."""
+        path = [0]
+        for text in texts:
+            path += map(self.of, words(text))
+            path.append(0)
+        return np.array(path)
 
 
-def count_unit_pairs(units: Units) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def count_pairs(units: Units, class_of: np.ndarray, classes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """How often one class follows another, as ``first * classes + second``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros(UNITS * UNITS, np.int64)
+        pairs = np.zeros(classes * classes, np.int64)
         for batch in batches:
-            path = [0]
-            for text in batch["text"]:
-                path += map(units.of, words(text))
-                path.append(0)
-            p = np.array(path)
-            pairs += np.bincount(p[:-1] * UNITS + p[1:], minlength=len(pairs))
+            p = class_of[units.paths(batch["text"])]
+            pairs += np.bincount(p[:-1] * classes + p[1:], minlength=len(pairs))
         at = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": at, "n": pairs[at]})
     return run
 
 
+def follow_counts(train: DataFrame, units: Units, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """``[first, second]``: how often classes follow each other in the whole training text."""
+    pairs = train.mapInPandas(count_pairs(units, class_of, classes), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    follows = np.zeros(classes * classes)
+    follows[pairs["pair"].to_numpy(int)] = pairs["n"].to_numpy(float)
+    return follows.reshape(classes, classes)
+
+
+def count_neighbours(units: Units, class_of: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Rows ``(unit, beside, n)`` for frequent words in bundles: the class before, or ``CLASSES`` plus the class after."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            path = units.paths(batch["text"])
+            at = np.flatnonzero(path >= UNITS)
+            beside = np.concatenate([class_of[path[at - 1]], CLASSES + class_of[path[at + 1]]])
+            seen, n = np.unique(np.tile(path[at], 2) * 2 * CLASSES + beside, return_counts=True)
+            yield pd.DataFrame({"unit": seen // (2 * CLASSES), "beside": seen % (2 * CLASSES), "n": n})
+    return run
+
+
+def best_classes(table: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The class that makes the training text likeliest if a word joins it, given its neighbours and ``table[class, next class]``.
+
+    A single word changes the counts of a class so little that its gain is the sum of their logarithms.
+    """
+    seen = np.maximum(table.sum(0), 1)
+    gain = np.log(np.concatenate([table, table.T]) + 0.5) - np.log(seen)
+    gain[:, 0] = -np.inf
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            best = [int((np.array([b["n"] for b in beside]) @ gain[[b["beside"] for b in beside]]).argmax()) for beside in batch["beside"]]
+            yield pd.DataFrame({"unit": batch["unit"], "class": best})
+    return run
+
+
 def xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -164,6 +214,7 @@ def scored(docs: DataFrame) -> DataFrame:
     The model learns from rows whose ``held_out`` is false. ``base_score`` is the text's log10 probability
     by smoothed word frequencies, ``score`` by the class model. Each text ends with an end token. A null
     or empty text holds nothing else. Repeated rows are learnt from and scored as often as they occur.
+    An empty table gives no rows.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "held_out", "text")
@@ -171,26 +222,28 @@ def scored(docs: DataFrame) -> DataFrame:
     vocabulary = materialize(train.mapInPandas(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "class_lm")
     texts = train.count()
     frequent = {bytes(r["word"]): r["n"] for r in vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toLocalIterator()}
-    units = Units(list(frequent)[:SINGLE_WORDS])
-
-    follows = np.zeros(UNITS * UNITS)
-    pairs = train.mapInPandas(count_unit_pairs(units), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    follows[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    follows = follows.reshape(UNITS, UNITS)
-    class_of = exchange_clusters(follows, CLASSES)
-
-    def unit_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    units = Units([w for k, (w, n) in enumerate(frequent.items()) if k < SINGLE_WORDS or n >= LEAST_SEEN])
+    follows = follow_counts(train, units, units.coarse, UNITS)
+    clusters = exchange_clusters(follows, CLASSES)
+    table = np.zeros((CLASSES, CLASSES))
+    np.add.at(table, (clusters[:, None], clusters[None, :]), follows)
+    class_of = clusters[units.coarse]
+    neighbours = train.mapInPandas(count_neighbours(units, class_of), "unit long, beside int, n long").groupBy("unit", "beside").agg(F.sum("n").alias("n"))
+    neighbours = neighbours.groupBy("unit").agg(F.collect_list(F.struct("beside", "n")).alias("beside"))
+    moved = neighbours.mapInPandas(best_classes(table), "unit long, class int").toPandas()
+    class_of[moved["unit"].to_numpy(int)] = moved["class"].to_numpy(int)
+    table = follow_counts(train, units, class_of, CLASSES)
+
+    def class_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unit = batch["word"].map(lambda w: units.of(bytes(w)))
-            yield batch.groupby(unit)["n"].agg(["size", "sum"]).reset_index(names="unit")
+            own = batch["word"].map(lambda w: class_of[units.of(bytes(w))])
+            yield batch.groupby(own)["n"].agg(["size", "sum"]).reset_index(names="class")
 
-    sizes = vocabulary.mapInPandas(unit_sizes, "unit long, size long, sum long").groupBy("unit").agg(F.sum("size").alias("size"), F.sum("sum").alias("sum")).toPandas()
+    sizes = vocabulary.mapInPandas(class_sizes, "class long, size long, sum long").groupBy("class").agg(F.sum("size").alias("size"), F.sum("sum").alias("sum")).toPandas()
     distinct, tokens = np.zeros(CLASSES), np.zeros(CLASSES)
     distinct[0], tokens[0] = texts > 0, texts
-    np.add.at(distinct, class_of[sizes["unit"].to_numpy(int)], sizes["size"].to_numpy(float))
-    np.add.at(tokens, class_of[sizes["unit"].to_numpy(int)], sizes["sum"].to_numpy(float))
-    table = np.zeros((CLASSES, CLASSES))
-    np.add.at(table, (class_of[:, None], class_of[None, :]), follows)
+    distinct[sizes["class"].to_numpy(int)] = sizes["size"].to_numpy(float)
+    tokens[sizes["class"].to_numpy(int)] = sizes["sum"].to_numpy(float)
     share = (table.sum(0) + 1 / CLASSES) / (table.sum() + 1)
     transition = np.log10((table + TRANSITION * share) / (table.sum(1, keepdims=True) + TRANSITION))
     model = Model(units, class_of, transition, np.log10(tokens + WORD * (distinct + 1)), frequent, texts)

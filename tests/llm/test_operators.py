@@ -321,3 +321,14 @@ def test_segments_equal_the_definition_and_take_linear_time():
         assert [(a, b) for a, b, _ in got] == by_hand(x)
     steps = [(3 * k, 0.1 - 1e-7 * k) for k in range(200_000)]
     assert len(toxicity.segments(steps)) >= 1
+
+
+def test_rarer_words_join_the_class_of_words_used_alike(spark):
+    """Two kinds of made-up words take turns. Too many to trade places one by one, they still end in classes of one kind."""
+    kinds = [["%s%d%s" % (k, i, "abcdefgh"[i % 8]) for i in range(700)] for k in "xy"]
+    texts = [" ".join(random.choice(kinds[(k + i) % 2]) for k in range(80)) for i in range(400)]
+    docs = table(spark, texts).selectExpr("doc_id", "text", "doc_id % 10 = 0 as held_out")
+    rows = [r for r in class_lm.scored(docs).collect() if r.held_out]
+    # Knowing the kind of the next word saves up to log10(2) a word, 0.3.
+    assert (sum(r.score for r in rows) - sum(r.base_score for r in rows)) / sum(r.n_tokens for r in rows) > 0.17
+    assert class_lm.scored(docs.limit(0)).count() == 0
