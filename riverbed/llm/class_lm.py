@@ -11,16 +11,17 @@ dictionary of bounded size and joins the others.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.inputs import read_table
-from riverbed.llm.texts import words
+from riverbed.llm.texts import portions, small_batches, words
 from riverbed.session import materialize
 
 CLASSES = 64
@@ -69,44 +70,54 @@ class Units:
     def of(self, word: bytes) -> int:
         return self.known.get(word) or self.bundle(word)
 
-    def paths(self, texts: Iterable[str | None]) -> np.ndarray:
-        """The numbers of all words of the texts, with the end of a text before, between and after them."""
-        path = [0]
-        for text in texts:
-            path += map(self.of, words(text))
-            path.append(0)
-        return np.array(path)
 
+def number_words(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text as the numbers of its words and its end, so that later passes need not take it apart again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            numbers, ends = [], [0]
+            for text in batch["text"].to_pylist():
+                numbers += map(units.of, words(text))
+                numbers.append(0)
+                ends.append(len(numbers))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers, pa.int32()))], ["path"])
+    return run
+
+
+def path_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The numbers of all words of a batch of texts, with the end of a text before, between and after them."""
+    return np.concatenate([[0], batch["path"].flatten().to_numpy()])
 
-def count_pairs(units: Units, class_of: np.ndarray, classes: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+
+def count_pairs(class_of: np.ndarray, classes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """How often one class follows another, as ``first * classes + second``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(classes * classes, np.int64)
         for batch in batches:
-            p = class_of[units.paths(batch["text"])]
+            p = class_of[path_of(batch)]
             pairs += np.bincount(p[:-1] * classes + p[1:], minlength=len(pairs))
         at = np.flatnonzero(pairs)
-        yield pd.DataFrame({"pair": at, "n": pairs[at]})
+        yield pa.RecordBatch.from_pydict({"pair": at, "n": pairs[at]})
     return run
 
 
-def follow_counts(train: DataFrame, units: Units, class_of: np.ndarray, classes: int) -> np.ndarray:
+def follow_counts(paths: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
     """``[first, second]``: how often classes follow each other in the whole training text."""
-    pairs = train.mapInPandas(count_pairs(units, class_of, classes), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = paths.mapInArrow(count_pairs(class_of, classes), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     follows = np.zeros(classes * classes)
     follows[pairs["pair"].to_numpy(int)] = pairs["n"].to_numpy(float)
     return follows.reshape(classes, classes)
 
 
-def count_neighbours(units: Units, class_of: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def count_neighbours(class_of: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows ``(unit, beside, n)`` for frequent words in bundles: the class before, or ``CLASSES`` plus the class after."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            path = units.paths(batch["text"])
+            path = path_of(batch)
             at = np.flatnonzero(path >= UNITS)
             beside = np.concatenate([class_of[path[at - 1]], CLASSES + class_of[path[at + 1]]])
             seen, n = np.unique(np.tile(path[at], 2) * 2 * CLASSES + beside, return_counts=True)
-            yield pd.DataFrame({"unit": seen // (2 * CLASSES), "beside": seen % (2 * CLASSES), "n": n})
+            yield pa.RecordBatch.from_pydict({"unit": seen // (2 * CLASSES), "beside": seen % (2 * CLASSES), "n": n})
     return run
 
 
@@ -223,16 +234,17 @@ def scored(docs: DataFrame) -> DataFrame:
     texts = train.count()
     frequent = {bytes(r["word"]): r["n"] for r in vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toLocalIterator()}
     units = Units([w for k, (w, n) in enumerate(frequent.items()) if k < SINGLE_WORDS or n >= LEAST_SEEN])
-    follows = follow_counts(train, units, units.coarse, UNITS)
+    paths = materialize(small_batches(train).mapInArrow(number_words(units), "path array<int>"), "class_lm")
+    follows = follow_counts(paths, units.coarse, UNITS)
     clusters = exchange_clusters(follows, CLASSES)
     table = np.zeros((CLASSES, CLASSES))
     np.add.at(table, (clusters[:, None], clusters[None, :]), follows)
     class_of = clusters[units.coarse]
-    neighbours = train.mapInPandas(count_neighbours(units, class_of), "unit long, beside int, n long").groupBy("unit", "beside").agg(F.sum("n").alias("n"))
+    neighbours = paths.mapInArrow(count_neighbours(class_of), "unit long, beside long, n long").groupBy("unit", "beside").agg(F.sum("n").alias("n"))
     neighbours = neighbours.groupBy("unit").agg(F.collect_list(F.struct("beside", "n")).alias("beside"))
     moved = neighbours.mapInPandas(best_classes(table), "unit long, class int").toPandas()
     class_of[moved["unit"].to_numpy(int)] = moved["class"].to_numpy(int)
-    table = follow_counts(train, units, class_of, CLASSES)
+    table = follow_counts(paths, class_of, CLASSES)
 
     def class_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

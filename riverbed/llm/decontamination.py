@@ -31,7 +31,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 #: A copy shares at least one seed for so many words of an item, and two if it is long enough for that.
 WORDS_PER_SEED = 6
 #: Seeds are looked up in a bit table of fixed size before they leave a task, and counted in a smaller one.
-SLOTS, COUNTED = 1 << 24, 1 << 20
+SLOTS, COUNTED = 1 << 24, 1 << 18
 ITEMS_AT_ONCE = 100
 
 
@@ -45,6 +45,12 @@ def slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"slot": at.astype(np.int32), "n": counts[at]})
 
 
+def item_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots of the items' seeds."""
+    for batch in portions(batches):
+        yield pa.RecordBatch.from_pydict({"slot": np.unique(np.concatenate([shingles(h, SEED) % COUNTED for h in word_hashes(batch["text"].to_pylist())])).astype(np.int32)})
+
+
 def item_seeds(counts: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """The seeds each item is listed under, from rare to common by ``counts``, and how many a copy shares at least."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,10 +149,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, contained: float = CONTA
     docs = small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("item_text")).where("item_id is not null and item_text is not null")
     items = items.groupBy("item_id").agg(F.max("item_text").alias("item_text"))
-    counted = docs.select("text").mapInArrow(slot_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    texts = items.withColumnRenamed("item_text", "text")
+    counted = docs.select("text").mapInArrow(slot_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counted = counted.join(texts.select("text").mapInArrow(item_slots, "slot int").distinct(), "slot", "left_semi").toPandas()
     counts = np.zeros(COUNTED, np.int64)
     counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    seeds = materialize(items.withColumnRenamed("item_text", "text").mapInPandas(item_seeds(counts), "item_id long, seed long, least int"), "decontamination")
+    seeds = materialize(texts.mapInPandas(item_seeds(counts), "item_id long, seed long, least int"), "decontamination")
     slots = np.zeros(SLOTS, bool)
     taken = seeds.select(F.pmod("seed", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
     slots[taken.toPandas()["slot"].to_numpy()] = True
