@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 #: One log entry. A dropped table has no schema.
 ENTRY = "table string, version long, schema string, format string, partition_by array<string>, folders array<string>"
@@ -35,6 +35,10 @@ def conform_to(df: DataFrame, schema: StructType) -> DataFrame:
                       for c, f in zip(df.columns, schema.fields)])
 
 
+def _layout(schema: StructType) -> list[tuple[str, DataType]]:
+    return [(f.name, f.dataType) for f in schema]
+
+
 class TableStore:
     """The tables whose files and log lie under ``root``, a shared folder."""
 
@@ -98,7 +102,7 @@ class TableStore:
         if before is None or before["schema"] is None:
             return self.replace(name, df, schema, partition_by=partition_by)
         own = StructType.fromJson(json.loads(before["schema"]))
-        if schema is not None and [(f.name, f.dataType) for f in schema] != [(f.name, f.dataType) for f in own]:
+        if schema is not None and _layout(schema) != _layout(own):
             raise ValueError(f"table {name} has columns {own.simpleString()}, the load has {schema.simpleString()}")
         added = self._write(name, self._bound(df, own), before["format"], before["partition_by"])
         return self._publish(name, before, own, before["format"], before["partition_by"], [*before["folders"], *added])
@@ -108,7 +112,7 @@ class TableStore:
         before = self._entry(name)
         if before is None or before["schema"] is None:
             return self.replace(name, df, schema, partition_by=partition_by)
-        if StructType.fromJson(json.loads(before["schema"])) != self._bound(df, schema).schema or before["partition_by"] != list(partition_by):
+        if _layout(StructType.fromJson(json.loads(before["schema"]))) != _layout(schema) or before["partition_by"] != list(partition_by):
             raise ValueError(f"table {name} has another layout; replace it as a whole")
         added = self._write(name, self._bound(df, schema), before["format"], partition_by)
         partition = lambda folder: folder.partition("/")[2]

@@ -8,10 +8,9 @@ Two shapes cover every incremental job:
   neither loses nor repeats rows, and readers only ever see committed files.
 * **Upsert**: a streaming aggregation keyed by the table key keeps, in the checkpointed state store, the
   winning row per key (for example the last-written row). Each micro-batch emits only the keys it
-  changed (update mode); ``foreachBatch`` merges them into the table -- unchanged rows plus changed rows
-  -- written as a new version folder, and a manifest row then publishes that version. A micro-batch
-  retried after a failure writes another attempt of the same version, so the merge is idempotent and
-  no earlier output is ever deleted.
+  changed (update mode); ``foreachBatch`` merges them into a stored table that is split into blocks, such
+  as days, and rewrites only the blocks with changed keys. A micro-batch retried after a failure merges the
+  same rows again, which changes nothing, and no earlier output is ever deleted.
 
 Streams run with ``availableNow`` triggers: each run processes everything that has arrived, in
 micro-batches of bounded size, and stops. State lives under the shared folder in a location
@@ -22,12 +21,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from riverbed.session import fresh_path, job_dir
+from riverbed.session import job_dir, materialize
+from riverbed.sinks.tables import TableStore
 
 
 def state_root(spark: SparkSession, job: str, source: str) -> str:
@@ -64,59 +65,39 @@ def run_append(spark: SparkSession, job: str, source: str, stream: DataFrame, fm
     return reader.json(f"{root}/out") if fmt == "json" else reader.parquet(f"{root}/out")
 
 
-class VersionedTable:
-    """A keyed table rewritten per micro-batch into version folders, published through a manifest."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-
-    @property
-    def manifest(self) -> str:
-        return f"{self.root}/manifest"
-
-    def _version_path(self, batch_id: int) -> str:
-        # A retried micro-batch writes a new attempt folder rather than replacing an earlier attempt.
-        return fresh_path(f"{self.root}/versions/batch={batch_id:012d}")
-
-    def current(self) -> DataFrame:
-        """The last published version, or an empty table."""
-        try:
-            latest = (self.spark.read.schema("batch_id long, path string").parquet(self.manifest)
-                      .agg(F.max_by("path", "batch_id")).first()[0])
-        except Exception as e:  # no manifest yet: nothing published
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-            latest = None
-        if latest is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(latest)
-
-    def merge(self, changed: DataFrame, batch_id: int) -> None:
-        """Replace the rows of changed keys (adding new keys) and publish the result."""
-        cur = self.current()
-        changed = changed.select(*self.schema.fieldNames())
-        merged = cur.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
-        path = self._version_path(batch_id)
-        merged.write.parquet(path)
-        (self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-         .write.mode("append").parquet(self.manifest))
-
-
-def run_upsert(spark: SparkSession, job: str, source: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Run a keyed streaming aggregation to completion, merging each batch's changed keys into a table."""
+def merge_changes(store: TableStore, changed: DataFrame, keys: Sequence[str]) -> None:
+    """Replace the rows of changed keys in the table ``rows``, adding new keys; only blocks with changes are written.
+
+    ``changed`` is read more than once and holds the table's columns, ``__block`` included.
+    """
+    # One row per block: the list prunes the partitions that are read.
+    blocks = [r["__block"] for r in changed.select("__block").distinct().collect()]
+    if not blocks:
+        return
+    stored = store.read("rows").where(F.col("__block").isin(blocks))
+    same_key = reduce(Column.__and__, [stored[k].eqNullSafe(F.col(f"__new_{k}")) for k in keys])
+    kept = stored.join(changed.select([F.col(k).alias(f"__new_{k}") for k in keys]), same_key, "left_anti")
+    store.replace_partitions("rows", kept.unionByName(changed), changed.schema, ["__block"])
+
+
+def run_upsert(spark: SparkSession, job: str, source: str, changes: DataFrame, keys: Sequence[str], block: Column | None = None) -> DataFrame:
+    """Run a keyed streaming aggregation to completion, merging each batch's changed keys into a table.
+
+    ``block`` is a whole number computed from the keys, such as the day, that puts keys which change together
+    side by side. It splits the table into the parts that a batch rewrites; without it, the table is one part.
+    """
     root = state_root(spark, job, source)
-    table = VersionedTable(spark, f"{root}/table", changes.schema, keys)
+    store = TableStore(spark, f"{root}/table")
+    block = F.coalesce(F.lit(0) if block is None else block, F.lit(-1)).cast("long")
+    store.create("rows", StructType([*changes.schema, StructField("__block", LongType())]), ["__block"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id)
+        merge_changes(store, materialize(batch.withColumn("__block", block), f"streams/{job}"), keys)
 
     q = (changes.writeStream.outputMode("update").foreachBatch(merge_batch)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return table.current()
+    return store.read("rows").drop("__block")
 
 
 def latest_by(stream: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],

@@ -19,6 +19,9 @@ from riverbed.plans.landing import folder_lines, stage_events_by_key
 from riverbed.plans.listening import PLAY_KEY, listener
 from riverbed.streaming.incremental import latest_by, run_append, run_upsert, table_stream
 
+HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
+
 
 def customer_trusted_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append newly landed customers with research consent to the trusted zone (JSON)."""
@@ -54,7 +57,8 @@ def music_library_incremental_job(spark: SparkSession, folder: str) -> DataFrame
     """Upsert newly logged plays into the session-position keyed table; the last write wins."""
     events = keyed.events_from_log(table_stream(spark, folder, "listen_log"))
     changes = latest_by(events, keyed.LIBRARY_KEY, keyed.ORDER, ["artist", "length_of_the_song", "song_title"])
-    table = run_upsert(spark, "music_library", folder, changes, keyed.LIBRARY_KEY)
+    # Sessions are numbered in order of their start, so new plays fall into few blocks.
+    table = run_upsert(spark, "music_library", folder, changes, keyed.LIBRARY_KEY, F.floor(F.col("session_id") / 1_000_000))
     return table.select(*schemas.MUSIC_LIBRARY.fieldNames())
 
 
@@ -63,23 +67,22 @@ def dedup_plays_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     plays = song_plays(table_stream(spark, folder, "listen_log"))
     values = ["log_file", "line_no", "userId", "artist", "song", "length"]
     changes = latest_by(plays, PLAY_KEY, ["log_file", "line_no"], values, newest=False)
-    table = run_upsert(spark, "dedup_plays", folder, changes, PLAY_KEY)
+    table = run_upsert(spark, "dedup_plays", folder, changes, PLAY_KEY, F.floor(F.col("ts") / DAY_MS))
     return table.select("log_file", "line_no", *PLAY_KEY, "userId", "artist", "song", "length")
 
 
-def _bucket_user_counts(spark: SparkSession, folder: str, job: str, bucket, extra=None) -> DataFrame:
+def _bucket_user_counts(spark: SparkSession, folder: str, job: str, bucket_ms: int, extra=None) -> DataFrame:
     plays = song_plays(table_stream(spark, folder, "listen_log"))
     aggs = [F.count(F.lit(1)).alias("plays")]
     if extra is not None:
         aggs.append(extra)
-    changes = plays.groupBy(bucket.alias("bucket"), "userId").agg(*aggs)
-    return run_upsert(spark, job, folder, changes, ["bucket", "userId"])
+    changes = plays.groupBy(F.floor(F.col("ts") / bucket_ms).alias("bucket"), "userId").agg(*aggs)
+    return run_upsert(spark, job, folder, changes, ["bucket", "userId"], F.floor(F.col("bucket") * bucket_ms / DAY_MS))
 
 
 def hourly_plays_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Song plays and distinct listeners per event-time hour as the log streams in, late rows included."""
-    hour = F.floor(F.col("ts") / F.lit(3_600_000))
-    counts = _bucket_user_counts(spark, folder, "hourly_plays", hour)
+    counts = _bucket_user_counts(spark, folder, "hourly_plays", HOUR_MS)
     return (counts.groupBy("bucket")
             .agg(F.sum("plays").alias("plays"), F.count(listener()).alias("listeners"))
             .select(from_epoch("HOUR", F.col("bucket")).alias("window_start"),
@@ -89,11 +92,10 @@ def hourly_plays_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_listeners_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, distinct listeners and distinct paying listeners per UTC day as the log streams in."""
-    day = F.floor(F.col("ts") / F.lit(86_400_000))
     paid = F.max((F.col("level") == "paid").cast("int")).alias("paid")
-    counts = _bucket_user_counts(spark, folder, "daily_listeners", day, paid)
+    counts = _bucket_user_counts(spark, folder, "daily_listeners", DAY_MS, paid)
     return (counts.groupBy("bucket")
             .agg(F.sum("plays").alias("plays"), F.count(listener()).alias("listeners"),
                  F.count_if(F.col("paid") == 1).alias("paid_listeners"))
-            .select(epoch_ms_to_utc_date(F.col("bucket") * F.lit(86_400_000)).alias("day"),
+            .select(epoch_ms_to_utc_date(F.col("bucket") * F.lit(DAY_MS)).alias("day"),
                     "plays", "listeners", "paid_listeners"))
