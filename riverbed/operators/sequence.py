@@ -80,3 +80,19 @@ def running_last(df: DataFrame, by: Sequence[str], order: Sequence[str], bucket:
     return (rows.join(carry, [*by, "__bk"])
             .withColumn(name, F.coalesce(F.col("__in"), F.col("__carry")))
             .drop("__in", "__carry", "__bk"))
+
+
+def counted_before(events: DataFrame, moments: DataFrame, key: str, at: str, moment: str, block_ms: int = 86_400_000) -> DataFrame:
+    """Per distinct (``key``, ``moment``) of ``moments`` with events: ``events`` of the key, those ``before`` the moment, and the ``first``.
+
+    Events are counted per key and block of time. Only those of the block that holds the moment are compared
+    one by one, so a key with very many events is spread over its blocks.
+    """
+    block = lambda c: F.floor(F.col(c) / F.lit(block_ms)).alias("__block")
+    per_block = events.groupBy(key, block(at)).agg(F.count(F.lit(1)).alias("__n"), F.min(at).alias("__first"))
+    whole = moments.join(per_block, key).groupBy(key, moment).agg(
+        F.sum("__n").alias("events"), F.sum(F.when(F.col("__block") < block(moment), F.col("__n"))).alias("__earlier"), F.min("__first").alias("first"))
+    same_block = moments.select(key, moment, block(moment)).join(events.select(key, at, block(at)), [key, "__block"])
+    within = same_block.where(F.col(at) < F.col(moment)).groupBy(key, moment).agg(F.count(F.lit(1)).alias("__within"))
+    before = F.coalesce("__earlier", F.lit(0)) + F.coalesce("__within", F.lit(0))
+    return whole.join(within, [key, moment], "left").select(key, moment, "events", before.alias("before"), "first")

@@ -13,6 +13,7 @@ from riverbed import inputs
 from riverbed.functions.keys import pseudonym
 from riverbed.functions.text import email_key
 from riverbed.functions.time import epoch_ms_to_utc_date
+from riverbed.operators.sequence import counted_before
 from riverbed.plans.lake import CUSTOMER_COLS, accelerometer_trusted, customer_trusted, zone_store
 
 TIE_ORDER = ["customerName", "email", "phone", "birthDay", "serialNumber", "registrationDate",
@@ -65,12 +66,17 @@ def orphan_readings(readings: DataFrame, customers: DataFrame) -> DataFrame:
                     F.coalesce("__hit", F.lit(False)).alias("case_match")))
 
 
-def readings_before_consent(readings_trusted: DataFrame) -> DataFrame:
-    """Per (email, consent time) of trusted readings: readings, those before consent, first reading."""
-    return (readings_trusted.groupBy("email", "shareWithResearchAsOfDate")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.count_if(F.col("timeStamp") < F.col("shareWithResearchAsOfDate")).alias("before_consent"),
-                 F.min("timeStamp").alias("first_reading")))
+def readings_before_consent(trusted: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per (email, consent time) of trusted customers with readings: readings, those before consent, first reading.
+
+    Each record of a customer with the same consent time counts the readings once more, as the trusted zone holds them.
+    """
+    consent = "shareWithResearchAsOfDate"
+    records = trusted.groupBy("email", consent).agg(F.count(F.lit(1)).alias("records"))
+    counts = counted_before(readings.select(F.col("user").alias("email"), "timeStamp"), records.select("email", consent), "email", "timeStamp", consent)
+    return counts.join(records, ["email", consent]).select(
+        "email", consent, (F.col("events") * F.col("records")).alias("readings"), (F.col("before") * F.col("records")).alias("before_consent"),
+        F.col("first").alias("first_reading"))
 
 
 def research_export(readings_trusted: DataFrame) -> DataFrame:
@@ -105,7 +111,7 @@ def _readings_trusted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_before_consent_job(spark: SparkSession, folder: str) -> DataFrame:
-    return readings_before_consent(_readings_trusted(spark, folder))
+    return readings_before_consent(customer_trusted(inputs.customer_landing(spark, folder)), inputs.accelerometer_landing(spark, folder))
 
 
 def research_export_pseudonymous_job(spark: SparkSession, folder: str) -> DataFrame:

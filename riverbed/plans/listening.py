@@ -18,7 +18,7 @@ from riverbed.functions.text import state_code
 from riverbed.functions.time import (epoch_ms_to_ts, epoch_ms_to_utc_date, epoch_ms_to_whole_second_ts,
                                      weekday_sunday_zero)
 from riverbed.operators.keyed import last_write_wins
-from riverbed.operators.sequence import running_last, with_next, with_previous
+from riverbed.operators.sequence import counted_before, running_last, with_next, with_previous
 from riverbed.operators.relational import song_plays
 
 PLAY_KEY = ["sessionId", "itemInSession", "ts"]
@@ -132,10 +132,8 @@ def churned_users(log: DataFrame) -> DataFrame:
                .groupBy("userId")
                .agg(F.min("ts").alias("__t"),
                     F.max_by("level", F.struct(F.negative("ts"), "log_file", "line_no")).alias("level_at_churn")))
-    plays = song_plays(log).select("userId", *PLAY_KEY)
-    before = (plays.join(cancels.select("userId", "__t"), "userId")
-              .where(F.col("ts") < F.col("__t"))
-              .groupBy("userId").agg(F.count_distinct(F.struct(*PLAY_KEY)).alias("plays_before")))
+    plays = song_plays(log).select("userId", *PLAY_KEY).distinct()
+    before = counted_before(plays, cancels.select("userId", "__t"), "userId", "ts", "__t").select("userId", F.col("before").alias("plays_before"))
     return (cancels.join(before, "userId", "left")
             .select("userId", epoch_ms_to_ts("__t").alias("churn_time"), "level_at_churn",
                     F.coalesce("plays_before", F.lit(0)).cast("long").alias("plays_before")))
@@ -180,9 +178,13 @@ def listener_sessions_gap(log: DataFrame, gap_ms: int = 1_800_000, bucket_ms: in
 
 def sample_plays_by_page(log: DataFrame, seed: int = 7, play_fraction: float = 0.01,
                          other_fraction: float = 0.1) -> DataFrame:
-    """A stratified Bernoulli sample: each row kept with probability by page type; a seed fixes it."""
+    """A stratified Bernoulli sample: each row kept with probability by page type.
+
+    The draw is a hash of the seed and the row's place in the log, so it doesn't depend on how files are read.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "log_file", "line_no"), F.lit(2**31)) / F.lit(2**31)
     p = F.when(F.col("page") == "NextSong", F.lit(play_fraction)).otherwise(F.lit(other_fraction))
-    return (log.where(F.rand(seed) < p)
+    return (log.where(draw < p)
             .select("log_file", "line_no", "page", "sessionId", "itemInSession", "ts", "userId"))
 
 
