@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField
 from riverbed import inputs, schemas
 from riverbed.functions.text import is_blank
 from riverbed.functions.time import epoch_ms_to_utc_date
-from riverbed.sources.json_lines import infer_json, malformed, parse_by_key, parse_by_paths
+from riverbed.sources.json_lines import infer_json, is_single_object, malformed, parse_by_key, parse_by_paths
 from riverbed.plans.warehouse import load_star, warehouse_store
 from riverbed.session import fresh_path, job_dir
 
@@ -138,6 +138,40 @@ def malformed_landing_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return bad
 
 
+def landing_schema_report(lines: DataFrame) -> DataFrame:
+    """Per feed and top-level key of its JSON files: spellings, files, objects with and without it, kinds of value, and first and last day.
+
+    Blank and malformed lines are skipped. A key that an object spells in two ways counts once, by the later value.
+    """
+    objects = (lines.where(F.col("path").rlike(r"^landing/[^/]+/") & F.col("path").endswith(".json"))
+               .where(~is_blank(F.col("line")) & is_single_object(F.col("line")))
+               .select(F.split("path", "/")[1].alias("feed"), "path", epoch_ms_to_utc_date(F.unix_millis("landed_at")).alias("day"),
+                       F.json_object_keys("line").alias("keys"), F.try_variant_get(F.try_parse_json("line"), "$", "map<string,variant>").alias("values")))
+    cells = (objects.select("feed", "path", "day", "keys", "values", F.posexplode("keys").alias("place", "key"))
+             .select("feed", "path", "day", "key", F.lower("key").alias("key_name"), F.schema_of_variant(F.col("values")[F.col("key")]).alias("type"),
+                     F.exists(F.slice("keys", F.col("place") + 2, F.size("keys")), lambda later: F.lower(later) == F.lower("key")).alias("repeated")))
+    kind = (F.when(F.col("type") == "VOID", "null").when(F.col("type") == "STRING", "text")
+            .when(F.col("type").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), "number").otherwise("other"))
+    # Counted per file and spelling first, so that the distinct counts see few rows.
+    count = lambda *kinds: F.count_if(~F.col("repeated") & kind.isin(*kinds))
+    per_file = cells.groupBy("feed", "key_name", "path", "key").agg(
+        F.count_if(~F.col("repeated")).alias("objects"), count("null").alias("null_values"), count("text").alias("text_values"),
+        count("number").alias("number_values"), count("other").alias("other_values"), F.min("day").alias("first_landed"), F.max("day").alias("last_landed"))
+    per_key = per_file.groupBy("feed", "key_name").agg(
+        F.count_distinct("key").alias("spellings"), F.count_distinct("path").alias("files"),
+        *[F.sum(c).alias(c) for c in ["objects", "null_values", "text_values", "number_values", "other_values"]],
+        F.min("first_landed").alias("first_landed"), F.max("last_landed").alias("last_landed"))
+    feeds = objects.groupBy("feed").agg(F.count(F.lit(1)).alias("all_objects"))
+    return per_key.join(feeds, "feed").select(
+        "feed", "key_name", "spellings", "files", "objects", (F.col("all_objects") - F.col("objects")).alias("missing"), "null_values",
+        "text_values", "number_values", "other_values", "first_landed", "last_landed")
+
+
+def landing_schema_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that each raw JSON feed carries, with their spellings, kinds of value and days."""
+    return landing_schema_report(inputs.landing_lines(spark, folder))
+
+
 def landing_files_by_arrival(lines: DataFrame) -> DataFrame:
     """Per landing folder and UTC arrival day: files, lines, blank lines and cut-off files."""
     return (lines
