@@ -2,7 +2,7 @@
 
 Documents that break quality rules go, boilerplate lines are cut, one document of each group of
 near-duplicates stays, documents that hold benchmark items go, and the rest is packed into sequences.
-A stage reads what its predecessor wrote, so an interrupted run can resume from the last table.
+A stage reads what its predecessor wrote, so a lost executor never sets a run back by more than one stage.
 """
 
 from __future__ import annotations
