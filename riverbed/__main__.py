@@ -19,7 +19,8 @@ MODULES = ["riverbed.plans.warehouse", "riverbed.plans.landing", "riverbed.plans
            "riverbed.plans.log_audits", "riverbed.plans.estimates", "riverbed.plans.graphs",
            "riverbed.plans.models", "riverbed.plans.concurrency", "riverbed.plans.ingest", "riverbed.plans.backfill",
            "riverbed.plans.mart", "riverbed.plans.erasure", "riverbed.plans.training", "riverbed.plans.royalties",
-           "riverbed.plans.key_audit", "riverbed.plans.subject_access", "riverbed.streaming.jobs"]
+           "riverbed.plans.key_audit", "riverbed.plans.subject_access", "riverbed.streaming.jobs",
+           "riverbed.streaming.live_lake"]
 
 
 def jobs() -> dict:
