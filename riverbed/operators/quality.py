@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riverbed.schemas import DEFAULT_TEXT_LIMIT, REQUIRED_COLUMNS, TEXT_LIMITS, flat_schema
+from riverbed.schemas import DEFAULT_TEXT_LIMIT, REQUIRED_COLUMNS, TEXT_LIMITS
 
 
 class EmptyTableError(ValueError):
@@ -46,31 +46,16 @@ def text_limit(table: str, column: str) -> int:
     return TEXT_LIMITS.get((table, column), DEFAULT_TEXT_LIMIT)
 
 
-def conform_checks(table: str, df: DataFrame) -> DataFrame:
-    """Offending-row counts of one table: ``(target_table, column_name, reason, bad_rows)``.
+def broken_rules(table: str, df: DataFrame) -> Column:
+    """All rules of ``table`` that a row breaks, as an array of ``(column_name, reason)``.
 
-    Reasons are ``null`` in a required column and ``too_long`` text (counted in characters). One pass
-    computes every count; groups with no offending row are dropped.
+    Reasons are ``null`` in a required column and ``too_long`` text (counted in characters).
     """
-    checks = []
-    for c in REQUIRED_COLUMNS.get(table, []):
-        checks.append((c, "null", F.col(c).isNull()))
-    for f in df.schema.fields:
-        if isinstance(f.dataType, StringType):
-            checks.append((f.name, "too_long", F.char_length(F.col(f.name)) > F.lit(text_limit(table, f.name))))
-    if not checks:
-        return _empty_violations(df.sparkSession)
-    counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(table).alias("target_table"), F.lit(c).alias("column_name"),
-                 F.lit(reason).alias("reason"), F.col(f"c{i}").cast("long").alias("bad_rows"))
-        for i, (c, reason, _) in enumerate(checks)])).alias("v")).select("v.*")
-    return stacked.where(F.col("bad_rows") > 0)
-
-
-def _empty_violations(spark: SparkSession) -> DataFrame:
-    schema = flat_schema("target_table string, column_name string, reason string, bad_rows bigint")
-    return spark.createDataFrame([], schema)
+    rule = lambda column, reason, broken: F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason")))
+    rules = [rule(c, "null", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(table, [])]
+    rules += [rule(f.name, "too_long", F.char_length(F.col(f.name)) > F.lit(text_limit(table, f.name)))
+              for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return F.filter(F.array(*rules), lambda r: r.isNotNull())
 
 
 def violation(table: str, df: DataFrame, text_limits: bool = False) -> Column:
@@ -107,9 +92,3 @@ def conform(table: str, df: DataFrame, text_limits: bool = False) -> DataFrame:
                 F.lit(f"load rejected: {table}.{f.name} longer than {limit} characters")).cast(f.dataType)).otherwise(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
-
-
-def split_rejects(table: str, df: DataFrame, text_limits: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Rows ``table`` accepts, and the rejected rows with a ``reason`` column, for quarantine."""
-    bad = violation(table, df, text_limits)
-    return df.where(bad.isNull()), df.withColumn("reason", bad).where(F.col("reason").isNotNull())

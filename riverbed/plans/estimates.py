@@ -33,9 +33,13 @@ def approx_daily_listeners(log: DataFrame) -> DataFrame:
 
 
 def approx_listeners_per_song(log: DataFrame) -> DataFrame:
-    """Per song (song, artist): estimated distinct listeners."""
+    """Per song (song, artist): distinct listeners.
+
+    Most songs have few listeners, for whom a sketch of kilobytes per song and task would cost more than the
+    listeners themselves. So they are counted exactly, and a hit song's are spread by listener.
+    """
     return (_listened_plays(log).groupBy("song", "artist")
-            .agg(F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("est_listeners")))
+            .agg(F.count_distinct("userId").cast("double").alias("est_listeners")))
 
 
 def approx_session_play_quantiles(log: DataFrame) -> DataFrame:

@@ -95,15 +95,19 @@ def duplicate_log_lines(log: DataFrame) -> DataFrame:
 
 
 def restated_plays(log: DataFrame) -> DataFrame:
-    """Plays written more than once with differing content, with the first and last length."""
+    """Plays written more than once with differing content, with the first and last length.
+
+    Contents are compared by a digest taken where the row is read, so that only it and the length are shuffled.
+    """
     content = [c for c in log.columns if c not in ("log_file", "line_no")]
     pos = F.struct("log_file", "line_no")
-    return (song_plays(log).groupBy("sessionId", "itemInSession", "ts")
+    plays = song_plays(log).withColumn("__content", F.md5(F.to_json(F.struct(*content)).cast("binary")))
+    return (plays.groupBy("sessionId", "itemInSession", "ts")
             .agg(F.count_distinct(pos).alias("versions"),
-                 F.count_distinct(F.struct(*content)).alias("__contents"),
+                 F.min("__content").alias("__least"), F.max("__content").alias("__most"),
                  F.min_by(F.struct("log_file", "length"), pos).alias("__first"),
                  F.max_by(F.struct("log_file", "length"), pos).alias("__last"))
-            .where(F.col("__contents") > 1)
+            .where(F.col("__least") != F.col("__most"))
             .select("sessionId", "itemInSession", "ts", "versions",
                     F.col("__first.log_file").alias("first_file"), F.col("__first.length").alias("first_length"),
                     F.col("__last.log_file").alias("last_file"), F.col("__last.length").alias("last_length")))

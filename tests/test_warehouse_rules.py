@@ -105,12 +105,20 @@ def test_star_refresh_raises_naming_first_empty_table(spark, folder, table):
         landing.star_refresh_job(spark, data_dir(folder))
 
 
-def test_conform_violations_counts_long_text(spark):
-    folder = data_dir("odd")
-    out = {(r["target_table"], r["column_name"], r["reason"]): r["bad_rows"]
-           for r in warehouse.conform_violations_job(spark, folder).collect()}
-    assert all(v > 0 for v in out.values())
-    assert all(reason in ("null", "too_long") for _, _, reason in out)
+def test_conform_violations_counts_every_broken_rule(spark, scratch):
+    # Made-up rows: a play without user and time, one with an overlong place, and a song without ids.
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/listen_log.parquet")
+    row = log.where("page = 'NextSong' and userId != ''").limit(1).withColumn("song", F.lit("unknown"))
+    bad = (row.withColumn("userId", F.lit("")).withColumn("ts", F.lit(None).cast("long"))
+           .union(row.withColumn("location", F.repeat(F.lit("x"), F.lit(257)))).union(row.withColumn("location", F.repeat(F.lit("\u00e9"), F.lit(256)))))
+    songs = (spark.read.parquet(f"{data_dir('sf0.001')}/song_catalog.parquet").limit(1)
+             .withColumn("song_id", F.lit(None).cast("string")).withColumn("artist_id", F.lit(None).cast("string")))
+    out = warehouse.conform_violations(warehouse.events_from_log(bad), warehouse.songs_from_catalog(songs), f"{scratch}/rejected")
+    assert {tuple(r) for r in out.collect()} == {
+        ("songplays", "playid", "null", 1), ("songplays", "start_time", "null", 1), ("songplays", "userid", "null", 1),
+        ("songplays", "location", "too_long", 1), ("users", "userid", "null", 1), ("songs", "songid", "null", 1),
+        ("artists", "artistid", "null", 1), ("time", "start_time", "null", 1)}
+    assert spark.read.parquet(f"{scratch}/rejected").groupBy("target_table").count().where("target_table = 'songplays'").first()[1] == 2
 
 
 def test_playlist_orders_items(spark, scratch):
