@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ WORD, TRANSITION = 0.1, 10.0
 SWEEPS = 12
 #: Word counts a task gathers before it passes them on.
 HELD_WORDS = 200_000
+#: Neighbours of words a task gathers before it adds up equal ones.
+HELD_NEIGHBOURS = 4_000_000
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,19 +70,20 @@ class Units:
     def bundle(word: bytes) -> int:
         return 1 + SINGLE_WORDS + int.from_bytes(word[-3:], "big") % 65521 % BUNDLES
 
-    def of(self, word: bytes) -> int:
-        return self.known.get(word) or self.bundle(word)
+    def of(self, words: list[bytes]) -> np.ndarray:
+        numbers = np.fromiter(map(self.known.get, words, repeat(0)), np.int32, len(words))
+        for k in np.flatnonzero(numbers == 0):
+            numbers[k] = self.bundle(words[k])
+        return numbers
 
 
 def number_words(units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each text as the numbers of its words and its end, so that later passes need not take it apart again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            numbers, ends = [], [0]
-            for text in batch["text"].to_pylist():
-                numbers += map(units.of, words(text))
-                numbers.append(0)
-                ends.append(len(numbers))
+            paths = [np.append(units.of(words(text)), np.int32(0)) for text in batch["text"].to_pylist()]
+            ends = np.cumsum([0, *map(len, paths)])
+            numbers = np.concatenate([np.empty(0, np.int32), *paths])
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers, pa.int32()))], ["path"])
     return run
 
@@ -111,13 +115,22 @@ def follow_counts(paths: DataFrame, class_of: np.ndarray, classes: int) -> np.nd
 
 def count_neighbours(class_of: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows ``(unit, beside, n)`` for frequent words in bundles: the class before, or ``CLASSES`` plus the class after."""
+    def total(held: list[np.ndarray]) -> pa.RecordBatch:
+        seen, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"unit": seen // (2 * CLASSES), "beside": seen % (2 * CLASSES), "n": n})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             path = path_of(batch)
             at = np.flatnonzero(path >= UNITS)
             beside = np.concatenate([class_of[path[at - 1]], CLASSES + class_of[path[at + 1]]])
-            seen, n = np.unique(np.tile(path[at], 2) * 2 * CLASSES + beside, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"unit": seen // (2 * CLASSES), "beside": seen % (2 * CLASSES), "n": n})
+            held.append(np.tile(path[at].astype(np.int64), 2) * 2 * CLASSES + beside)
+            if sum(map(len, held)) > HELD_NEIGHBOURS:
+                yield total(held)
+                held = []
+        if held:
+            yield total(held)
     return run
 
 
@@ -189,30 +202,34 @@ def exchange_clusters(follows: np.ndarray, classes: int, sweeps: int = SWEEPS) -
 @dataclass
 class Model:
     """What scoring needs besides the vocabulary table; its size does not grow with the corpus."""
-    units: Units
+    #: Places of the frequent words in ``classes`` and ``log_counts``.
+    frequent: dict[bytes, int]
+    classes: np.ndarray
+    log_counts: np.ndarray
+    #: Classes of the bundles, for all other words.
     class_of: np.ndarray
     transition: np.ndarray
     emission_total: np.ndarray
-    frequent: dict[bytes, int]
     end_count: int
 
 
 def score_texts(m: Model) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Per text: what follows from classes and frequent words, and the words still to be looked up."""
     step = m.transition - m.emission_total
+    end = np.log10(m.end_count + WORD)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        log_count = {w: np.log10(n + WORD) for w, n in m.frequent.items()}
-        end = np.log10(m.end_count + WORD)
         for batch in batches:
             out = []
             for text in batch["text"]:
                 split = words(text)
-                path = m.class_of[np.fromiter(map(m.units.of, split), np.int64, len(split))]
-                path = np.concatenate([[0], path, [0]])
-                rare = [w for w in split if w not in log_count]
-                near = sum([log_count[w] for w in split if w in log_count]) + end
-                out.append((len(split) + 1, len(split) - len(rare) + (m.end_count > 0), float(near),
+                at = np.fromiter(map(m.frequent.get, split, repeat(-1)), np.int64, len(split))
+                known = at >= 0
+                rare = [split[k] for k in np.flatnonzero(~known)]
+                path = np.zeros(len(split) + 2, np.int64)
+                path[1:-1][known] = m.classes[at[known]]
+                path[1:-1][~known] = m.class_of[[Units.bundle(w) for w in rare]] if rare else 0
+                out.append((len(split) + 1, len(split) - len(rare) + (m.end_count > 0), float(m.log_counts[at[known]].sum() + end),
                             float(step[path[:-1], path[1:]].sum()), rare))
             scored = pd.DataFrame(out, columns=["n_tokens", "n_frequent", "log_counts", "log_classes", "rare"])
             yield pd.concat([batch[["row", "doc_id", "held_out"]].reset_index(drop=True), scored], axis=1)
@@ -248,7 +265,7 @@ def scored(docs: DataFrame) -> DataFrame:
 
     def class_sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = batch["word"].map(lambda w: class_of[units.of(bytes(w))])
+            own = class_of[units.of([bytes(w) for w in batch["word"]])]
             yield batch.groupby(own)["n"].agg(["size", "sum"]).reset_index(names="class")
 
     sizes = vocabulary.mapInPandas(class_sizes, "class long, size long, sum long").groupBy("class").agg(F.sum("size").alias("size"), F.sum("sum").alias("sum")).toPandas()
@@ -258,7 +275,8 @@ def scored(docs: DataFrame) -> DataFrame:
     tokens[sizes["class"].to_numpy(int)] = sizes["sum"].to_numpy(float)
     share = (table.sum(0) + 1 / CLASSES) / (table.sum() + 1)
     transition = np.log10((table + TRANSITION * share) / (table.sum(1, keepdims=True) + TRANSITION))
-    model = Model(units, class_of, transition, np.log10(tokens + WORD * (distinct + 1)), frequent, texts)
+    model = Model({w: k for k, w in enumerate(frequent)}, class_of[units.of(list(frequent))], np.log10(np.array([*frequent.values()], float) + WORD),
+                  class_of[:UNITS], transition, np.log10(tokens + WORD * (distinct + 1)), texts)
 
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
     parts = materialize(numbered.mapInPandas(score_texts(model), "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, "
