@@ -89,8 +89,14 @@ def play_match_repair(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def duplicate_log_lines(log: DataFrame) -> DataFrame:
-    """Log lines delivered more than once: equal in all columns (nulls equal), with their copy count."""
-    return (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Log lines delivered more than once: equal in all columns (nulls equal), with their copy count.
+
+    Lines of the same place are compared by a digest of their content, so that grouping holds no whole lines.
+    """
+    # Adding zero makes -0.0 and 0.0 one value, as grouping does.
+    content = [(F.col(c) + F.lit(0.0)).alias(c) if t == "double" else F.col(c) for c, t in log.dtypes if c not in ("log_file", "line_no")]
+    digest = F.unhex(F.md5(F.to_json(F.struct(*content)).cast("binary"))).alias("__content")
+    return (log.groupBy("log_file", "line_no", digest).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2).select("log_file", "line_no", "copies"))
 
 

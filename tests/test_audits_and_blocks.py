@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from riverbed.operators.sequence import counted_before
-from riverbed.plans import landing, subject_access
+from riverbed.plans import landing, log_audits, subject_access
 from riverbed.plans.key_audit import repeated_keys
 from riverbed.sinks.tables import TableStore
 from riverbed.streaming.incremental import latest_by, run_upsert, state_root
@@ -118,3 +118,14 @@ def test_a_batch_rewrites_only_blocks_with_changes(spark, scratch):
     rows, count, after, files_after = run()
     assert (rows, count) == ({1: "d", 2: "c", 12: "b", None: "m"}, 4)
     assert second_block and after == second_block and files & files_after == second_block
+
+
+def test_copies_of_log_lines_are_grouped_by_place_and_digest(spark):
+    # Made-up lines: copies of one, with both signs of zero, and lines of one place that differ by null and blank.
+    log = spark.createDataFrame([("f", 1, 0.0, "a"), ("f", 1, -0.0, "a"), ("f", 2, 1.0, None), ("f", 2, 1.0, ""), ("f", 3, None, None),
+                                 ("f", 3, None, None), ("f", 3, None, None), (None, None, 1.0, "a"), (None, None, 1.0, "a")],
+                                "log_file string, line_no int, length double, userAgent string")
+    out = log_audits.duplicate_log_lines(log)
+    assert {tuple(r) for r in out.collect()} == {("f", 1, 2), ("f", 3, 3), (None, None, 2)}
+    grouped = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert grouped and not any("userAgent" in line for line in grouped)
