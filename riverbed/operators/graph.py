@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.session import cut_lineage
+from riverbed.operators.keyed import dense_ids
+from riverbed.session import cut_lineage, materialize
 
 CHECKPOINT_EVERY = 4
+#: Edges of a PageRank that one task holds, about.
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -65,15 +68,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     nodes without out-edges is spread evenly over all nodes, and ``1 - damping`` is spread evenly.
     Iterates until the L1 change falls below ``tol``; each round is one Spark job. No edges give no
     ranks. Raises if ``max_rounds`` do not suffice, rather than return unfinished ranks.
+
+    Nodes are numbered, and edges are dealt out by their source once. Each round brings the ranks to them by
+    a shuffle: a broadcast would take all ranks through the driver, round after round.
     """
+    edges = materialize(edges.select("src", "dst", "weight"), "pagerank")
+    names = dense_ids(edges.select(F.col("src").alias("name")).union(edges.select("dst")).distinct(), "node")
+    number = lambda end: names.select(F.col("name").alias(end), F.col("node").alias(f"{end}_node"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    share = cut_lineage(edges.join(out_w, "src")
-                        .select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
-    nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
-             .distinct().join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
-                              "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    nodes = cut_lineage(nodes)
+    share = materialize(edges.join(out_w.join(number("src"), "src"), "src").join(number("dst"), "dst")
+                        .select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), (F.col("weight") / F.col("out")).alias("p")), "pagerank")
+    # With as many shuffle partitions as the edges have, ranks stay in place from round to round.
+    conf, partitions = edges.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(partitions)
+    conf.set(partitions, str(1 + share.count() // EDGES_PER_TASK))
+    try:
+        ranks = _ranks(share, names.select("node"), damping, tol, max_rounds)
+    finally:
+        conf.set(partitions, before)
+    return ranks.join(names, "node").select(F.col("name").alias("node"), "rank")
+
+
+def _ranks(share: DataFrame, nodes: DataFrame, damping: float, tol: float, max_rounds: int) -> DataFrame:
+    """``(node, rank)`` where ``share(src, dst, p)`` says which part of its rank a node passes along each edge."""
+    share = share.repartition("src").persist()
+    nodes = cut_lineage(nodes.join(share.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).distinct(), "node", "left")
+                        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     n, dangling_nodes = nodes.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
@@ -82,10 +102,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     dangling = dangling_nodes / n
     for r in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = (share.join(ranks.select(F.col("node").alias("src"), "rank").hint("shuffle_hash"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         # The previous rank rides along in the same row, so the change needs no extra join.
-        new = (ranks.join(contrib, "node", "left")
+        new = (ranks.join(contrib.hint("shuffle_hash"), "node", "left")
                .select("node", "has_out", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = cut_lineage(new) if (r + 1) % CHECKPOINT_EVERY == 0 else new.cache()
@@ -97,5 +117,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         held = new
         ranks = new.select("node", "has_out", "rank")
         if delta < tol:
-            return ranks.select("node", "rank")
+            return cut_lineage(ranks.select("node", "rank"))
     raise RuntimeError(f"PageRank changed by {delta:.3g} in round {max_rounds}; the tolerance is {tol:.3g}")

@@ -8,6 +8,7 @@ from oracle import data_dir
 from riverbed import schemas
 import pytest
 
+from riverbed.operators import graph
 from riverbed.operators.graph import bipartite_components, pagerank
 from riverbed.plans import estimates, graphs, listening
 from riverbed.plans.lake import customer_trusted
@@ -149,3 +150,20 @@ def test_stream_reads_a_table_stored_as_part_files(spark, scratch):
     assert run() == 10
     spark.range(10, 15).write.mode("append").parquet(f"{scratch}/numbers.parquet")
     assert (run(), run()) == (15, 15)
+
+
+def test_pagerank_rounds_send_no_ranks_through_the_driver(spark, monkeypatch):
+    plans, cut = [], graph.cut_lineage
+
+    def kept(df):
+        out = cut(df)
+        if "old" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(graph, "cut_lineage", kept)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    edges = spark.range(300).selectExpr("string(id) as src", "string((id * 7 + 1) % 300) as dst", "1D + id % 3 as weight")
+    assert abs(pagerank(edges).agg({"rank": "sum"}).first()[0] - 1) < 1e-9
+    assert plans and not any("Broadcast" in p for p in plans)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
