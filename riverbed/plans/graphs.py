@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from riverbed import inputs
 from riverbed.functions.text import email_key
 from riverbed.operators.graph import bipartite_components, pagerank
+from riverbed.operators.keyed import dense_ids
 from riverbed.operators.sequence import with_next
 from riverbed.plans.listening import latest_plays
+from riverbed.session import materialize
+
+#: Pairs of songs counted by one task, at most about.
+PAIRS_PER_TASK = 4_000_000
 
 
 def device_sharing_groups(customers: DataFrame) -> DataFrame:
@@ -51,27 +56,32 @@ def song_co_listen_pairs(log: DataFrame, min_sessions: int = 3, chunk: int = 256
     """Pairs of different songs found together in at least ``min_sessions`` sessions.
 
     Support can only reach ``min_sessions`` for songs that are themselves in that many sessions, so
-    other songs are dropped before pairing (the a-priori rule). Pairs are formed within a session among
-    the remaining songs, each unordered pair once, and counted with a map-side-combined aggregate. A
-    session with more than ``chunk`` such songs is split: its songs are hashed into chunks on one side
-    of the self-join and the other side is repeated per chunk, so its pairs are produced by several
-    tasks instead of one.
+    other songs are dropped before pairing (the a-priori rule). The remaining ones are numbered from rare to
+    frequent. Each song of a session is sent, once, to where its pairs are counted, with a list of the
+    session's more frequent songs: a pair costs one number, and a hit song has few lists of its own. A
+    session with more than ``chunk`` songs is hashed into several lists, so that no task makes all its pairs.
     """
     songs = (log.where((F.col("page") == "NextSong") & F.col("song").isNotNull() & F.col("artist").isNotNull())
              .select("sessionId", "song", "artist").distinct())
     frequent = (songs.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") >= min_sessions).drop("n"))
-    kept = songs.join(frequent, ["song", "artist"], "left_semi")
-    sizes = kept.groupBy("sessionId").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("__chunks"))
-    kept = kept.join(sizes, "sessionId")
-    a = (kept.select("sessionId", F.col("song").alias("song_a"), F.col("artist").alias("artist_a"),
-                     F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1)).alias("__c")))
-    b = kept.select("sessionId", F.col("song").alias("song_b"), F.col("artist").alias("artist_b"),
-                    F.pmod(F.xxhash64("song", "artist"), F.col("__chunks")).cast("int").alias("__c"))
-    first = (F.col("song_a") < F.col("song_b")) | ((F.col("song_a") == F.col("song_b")) & (F.col("artist_a") < F.col("artist_b")))
-    return (a.join(b, ["sessionId", "__c"]).where(first)
-            .groupBy("song_a", "artist_a", "song_b", "artist_b").agg(F.count(F.lit(1)).alias("sessions"))
-            .where(F.col("sessions") >= min_sessions))
+                .where(F.col("n") >= min_sessions))
+    numbers = dense_ids(frequent.orderBy("n").select("song", "artist"), "id")
+    kept = materialize(songs.join(numbers, ["song", "artist"]).select("sessionId", "id"), "session_songs")
+    sizes = kept.groupBy("sessionId").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    dealt = kept.join(sizes.select("sessionId", F.ceil(F.col("n") / F.lit(chunk)).cast("int").alias("__chunks")), "sessionId")
+    lists = (dealt.groupBy("sessionId", F.pmod(F.xxhash64("id"), F.col("__chunks")).cast("int").alias("__c"))
+             .agg(F.collect_list("id").alias("others")))
+    together = (dealt.select("sessionId", F.col("id").alias("a"), F.explode(F.sequence(F.lit(0), F.col("__chunks") - 1)).alias("__c"))
+                .join(lists, ["sessionId", "__c"])
+                .select("a", F.filter("others", lambda other: other > F.col("a")).alias("others")).where(F.size("others") > 0))
+    counted = (together.repartition(1 + int(pairs) // PAIRS_PER_TASK, "a").select("a", F.explode("others").alias("b"))
+               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") >= min_sessions))
+    named = lambda number: numbers.select(F.col("id").alias(number), F.struct("song", "artist").alias(f"song_{number}"))
+    first, second = F.least("song_a", "song_b"), F.greatest("song_a", "song_b")
+    return (counted.join(named("a"), "a").join(named("b"), "b")
+            .select(first["song"].alias("song_a"), first["artist"].alias("artist_a"),
+                    second["song"].alias("song_b"), second["artist"].alias("artist_b"), "sessions"))
 
 
 def device_sharing_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -167,3 +167,14 @@ def test_pagerank_rounds_send_no_ranks_through_the_driver(spark, monkeypatch):
     assert abs(pagerank(edges).agg({"rank": "sum"}).first()[0] - 1) < 1e-9
     assert plans and not any("Broadcast" in p for p in plans)
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_co_listened_songs_are_paired_as_numbers(spark):
+    # Made-up sessions: 40 hold the same 30 songs, some of them with one title by two artists; one holds 300 songs.
+    log = (spark.range(40 * 30).selectExpr("id div 30 as sessionId", "string(id % 30 div 2) as song", "string(id % 2) as artist")
+           .union(spark.range(300).selectExpr("99L", "string(id div 2)", "string(id % 2)")).selectExpr("*", "'NextSong' as page"))
+    out = graphs.song_co_listen_pairs(log, min_sessions=3, chunk=16)
+    rows = out.collect()
+    assert len({tuple(r)[:4] for r in rows}) == len(rows) == 30 * 29 // 2
+    assert all(r["sessions"] == 41 and (r["song_a"], r["artist_a"]) < (r["song_b"], r["artist_b"]) for r in rows)
+    assert "hashpartitioning(song_a" not in out._jdf.queryExecution().executedPlan().toString()
