@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import cycle
 
 import pandas as pd
 import pyarrow as pa
@@ -45,8 +46,6 @@ TOGETHER = [lambda w: "".join(w).lower()] * 2 + [lambda w: "".join(w).upper()] *
 BANDS = [16, 20, 24, 32, 40, 48, 64, 96]
 #: Quarter decades of the tests' joint probability that are told apart; the least probable ones share the first.
 STEPS = 49
-#: Stretches of a text's words that each of its candidates is compared with, at most.
-STRETCHES = 8
 #: Share of the strings reported as random that may be ordinary.
 FALSE_DISCOVERIES = 0.05
 
@@ -92,8 +91,21 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found + [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def stretches(joined: str, sizes: list[int]) -> Iterator[str]:
+    """``joined`` from start to end in pieces of these sizes, taken in turn; an end too short for its turn is left."""
+    at = 0
+    for size in cycle(sizes):
+        if at + size > len(joined):
+            return
+        yield joined[at:at + size]
+        at += size
+
+
 def scan_text(text: str) -> tuple[list[dict], list[dict], list[int]]:
-    """Known secrets, other candidates with their cells, and the cells of ordinary words written like those."""
+    """Known secrets, other candidates with their cells, and the cells of ordinary words written like those.
+
+    All words of a text with candidates are compared, once for each length band and encoding among these.
+    """
     known = known_secrets(text)
     reach, at, candidates = 0, 0, []
     for m in CANDIDATE.finditer(text):
@@ -104,12 +116,11 @@ def scan_text(text: str) -> tuple[list[dict], list[dict], list[int]]:
     ordinary = []
     if candidates:
         words = WORD.findall(CANDIDATE.sub(" ", text))
-        styles = {c["cell"] // STEPS % len(ALPHABETS) for c in candidates}
-        together = {k: TOGETHER[k](words) for k in styles}
+        sizes = defaultdict(list)
         for c in candidates:
-            size, joined = c["end"] - c["start"], together[c["cell"] // STEPS % len(ALPHABETS)]
-            step = max(size, len(joined) // STRETCHES)
-            ordinary += filter(None, (cell(joined[k:k + size]) for k in range(0, len(joined) - size + 1, step)))
+            sizes[c["cell"] // STEPS].append(c["end"] - c["start"])
+        for group, of in sizes.items():
+            ordinary += [c for piece in stretches(TOGETHER[group % len(ALPHABETS)](words), of) if (c := cell(piece)) is not None]
     return [{"kind": k, "start": a, "end": b} for a, k, b in known], candidates, ordinary
 
 

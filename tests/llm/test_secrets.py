@@ -62,3 +62,11 @@ def test_long_text_is_scanned_to_its_end(spark):
     text = "ab " * 400_000 + "secret=abcdefghijklmnop"
     assert spans(spark, [text])[0] == [("assign", "secret=abcdefghijklmnop")]
     assert not re.search("random", str(spans(spark, ["4521940886194967 " * 50])))
+
+
+def test_candidates_are_compared_with_all_words_of_their_text():
+    # A made-up random string in prose: every word counts, also those after the first few hundred.
+    prose = " ".join(WORDS * 40)
+    _, candidates, ordinary = secrets.scan_text(f"{prose} q7Zk2LmX9vRt4BnY8wPc {prose}")
+    assert len(candidates) == 1
+    assert len(ordinary) == 2 * len(prose.replace(" ", "")) // 20
