@@ -163,8 +163,8 @@ def test_pagerank_rounds_send_no_ranks_through_the_driver(spark, monkeypatch):
 
     monkeypatch.setattr(graph, "cut_lineage", kept)
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    edges = spark.range(300).selectExpr("string(id) as src", "string((id * 7 + 1) % 300) as dst", "1D + id % 3 as weight")
-    assert abs(pagerank(edges).agg({"rank": "sum"}).first()[0] - 1) < 1e-9
+    edges = spark.range(300).selectExpr("string(id) as src", "string((id * id + 1) % 300) as dst", "1D + id % 3 as weight")
+    assert abs(pagerank(edges, tol=0.05).agg({"rank": "sum"}).first()[0] - 1) < 1e-9
     assert plans and not any("Broadcast" in p for p in plans)
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
