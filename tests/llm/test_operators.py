@@ -6,7 +6,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from riverbed.llm import (chat, class_lm, decontamination, html_text, line_dedup, near_dedup, packing, passages,
@@ -90,6 +92,54 @@ def test_packing_is_gapless_and_reversible(spark):
         assert end <= packing.SEQUENCE
 
 
+def text_batch(texts):
+    return pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())})
+
+
+def test_pieces_hold_the_ids_of_whole_texts():
+    """Marks, letters and special tokens side by side, made up to stand where a text is cut into words."""
+    from tokenizers import Tokenizer
+    path = packing.tokenizer_path()
+    texts = [*ODD, "end. 'Tis I'LL, rock'n'roll' \"x\". 5,5. 12a3!! é, ß?! é».", "a<|endoftext|>. b|> <|ENDOFTEXT|>, <|startoftext|>x", "İstanbul İ ΣΑΣ ª, ×., H̱ Å, e\u0301. \u0301x",
+             "a\x1cb, \x85c.\x0bd\u3000e, \x00, f.\x0c", " lead, trail. ", " ".join(WORDS * 3)]
+    tokenizer = Tokenizer.from_file(path)
+    wanted = [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+    for size in (3, packing.SEQUENCE):
+        got = [tuple(r.values()) for b in packing.token_pieces(path, size)(iter([text_batch(texts)])) for r in b.to_pylist()]
+        assert got == [(i, k // size, k, len(ids[k:k + size]), zlib.crc32(np.array(ids[k:k + size], "<u4").tobytes()))
+                       for i, ids in enumerate(wanted) for k in range(0, len(ids), size)]
+
+
+def test_new_words_are_tokenized_together_and_known_ones_not_again(monkeypatch):
+    """Each task unpickles the function, as here, and a worker runs many tasks."""
+    import tokenizers
+    real, given = tokenizers.Tokenizer, []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        @staticmethod
+        def from_file(path):
+            return Counting(real.from_file(path))
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counting)
+    folder, name = os.path.split(packing.tokenizer_path())
+    task = cloudpickle.dumps(packing.token_pieces(f"{folder}/./{name}", packing.SEQUENCE))
+    batch = text_batch([" ".join(a + b + c for b in "abcdefghij" for c in "klmnopqrst") + "." for a in "uvwxyz"])
+    first = list(cloudpickle.loads(task)(iter([batch])))
+    assert 0 < len(given) <= 10
+    given.clear()
+    assert list(cloudpickle.loads(task)(iter([batch]))) == first and not given
+
+
 def test_best_fit_plan_uses_as_many_sequences_as_one_by_one():
     for _ in range(50):
         lengths = sorted((random.randint(1, 30) for _ in range(random.randint(1, 80))), reverse=True)
